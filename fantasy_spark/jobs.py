@@ -12,10 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fantasy_spark.operators import documents as docs
+from fantasy_spark.operators import league
 from fantasy_spark.operators import participation as part
+from fantasy_spark.operators import quality
 from fantasy_spark.operators import reports as rep
 from fantasy_spark.operators import schedule as sched
 from fantasy_spark.operators import scoring as score
+from fantasy_spark.plans.storage import run_dir
 from fantasy_spark.sources.tables import LeagueTables
 
 
@@ -192,3 +195,126 @@ def hero_detail_report(spark: SparkSession, folder: str) -> DataFrame:
 def season_summary_report(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return rep.season_summary_report(t.season_feed, _facts(t), t.rosters)
+
+
+# Data quality.
+
+
+def unused_map_docs(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantines unused map documents: writes them with their reason to a
+    table of their own and returns that table."""
+    t = _tables(spark, folder)
+    path = f"{run_dir(spark, 'quarantine')}/unused_map_docs"
+    quality.unused_map_docs(t.map_docs, _schedule(t)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def missing_map_docs(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return quality.missing_map_docs(t.map_docs, _manifest(t))
+
+
+def late_map_docs(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return quality.late_map_docs(t.map_docs, t.match_feed)
+
+
+def unmatched_owner_names(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return quality.unmatched_owner_names(t.draft_picks, t.rosters, t.season_feed)
+
+
+def owner_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return quality.owner_conflicts(t.draft_picks, t.rosters)
+
+
+def feed_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return quality.feed_gaps(t.map_docs, t.match_feed, t.match_stages, t.player_feed, t.team_feed)
+
+
+# League analytics.
+
+
+def _best(t: LeagueTables) -> DataFrame:
+    return score.weekly_best_match(_totals(t))
+
+
+def _results(t: LeagueTables) -> DataFrame:
+    return league.match_results(
+        sched.schedule_with_competitors(t.match_feed, t.match_details, t.match_stages)
+    )
+
+
+def owner_weekly_points(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return league.owner_weekly_points(_best(t), t.rosters)
+
+
+def owner_standings(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return league.owner_standings(league.owner_weekly_points(_best(t), t.rosters))
+
+
+def free_agent_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return league.free_agent_leaderboard(rep.season_scores(t.season_feed, t.draft_picks))
+
+
+def role_weekly_leaders(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return league.role_weekly_leaders(_best(t), t.season_feed)
+
+
+def hero_usage_by_week(spark: SparkSession, folder: str) -> DataFrame:
+    return league.hero_usage_by_week(_facts(_tables(spark, folder)))
+
+
+def player_form_trend(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return league.player_form_trend(score.weekly_max_points(_totals(t)), t.match_stages)
+
+
+def team_week_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return league.team_week_summary(_facts(_tables(spark, folder)))
+
+
+def match_results(spark: SparkSession, folder: str) -> DataFrame:
+    return _results(_tables(spark, folder))
+
+
+def team_standings(spark: SparkSession, folder: str) -> DataFrame:
+    return league.team_standings(_results(_tables(spark, folder)))
+
+
+def team_head_to_head(spark: SparkSession, folder: str) -> DataFrame:
+    return league.team_head_to_head(_results(_tables(spark, folder)))
+
+
+def week_spans(spark: SparkSession, folder: str) -> DataFrame:
+    return league.week_spans(_schedule(_tables(spark, folder)))
+
+
+def feed_vs_facts_rates(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    lines = docs.hero_stat_lines(docs.completed_docs(t.map_docs, _manifest(t)))
+    return league.feed_vs_facts_rates(lines, t.season_feed)
+
+
+def roster_owner_points(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return league.roster_owner_points(t.season_feed, t.rosters)
+
+
+def player_hero_shares(spark: SparkSession, folder: str) -> DataFrame:
+    return league.player_hero_shares(_facts(_tables(spark, folder)))
+
+
+def approx_players_by_hero_week(spark: SparkSession, folder: str) -> DataFrame:
+    return league.approx_players_by_hero_week(_facts(_tables(spark, folder)))
+
+
+def approx_weekly_points_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return league.approx_weekly_points_quantiles(_best(t), t.season_feed)

@@ -10,11 +10,11 @@ its best rows per player-week.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fantasy_spark.functions.columns import comparable_points
 from fantasy_spark.operators.documents import HERO_FACTS_CTE
+from fantasy_spark.operators.ranking import rank_within
 
 MEASURES = ["eliminations", "damage", "healing", "points"]
 
@@ -36,17 +36,9 @@ def weekly_max_points(totals: DataFrame) -> DataFrame:
     return totals.groupBy("name", "tag").agg(F.max("points").alias("points"))
 
 
-def top_rows(df: DataFrame, partition: list[str], order_col: str, k: int = 1) -> DataFrame:
-    """Rows ranked at most ``k`` within ``partition`` by ``order_col``, highest
-    first, on values rounded to six places; ties at the cut are kept.  Adds
-    ``rank`` (standard competition ranking)."""
-    w = Window.partitionBy(*partition).orderBy(comparable_points(order_col).desc())
-    return df.withColumn("rank", F.rank().over(w)).where(F.col("rank") <= k)
-
-
 def weekly_best_match(totals: DataFrame) -> DataFrame:
     """Each player's best match per league week; tied matches all stay."""
-    return top_rows(totals, ["name", "tag"], "points").select(
+    return rank_within(totals, ["name", "tag"], "points", 1).select(
         "name", "tag", "teamName", "matchID", "eliminations", "damage", "healing", "points"
     )
 
@@ -60,7 +52,7 @@ def hero_week_points(facts: DataFrame) -> DataFrame:
 
 def weekly_main_hero(hero_points: DataFrame) -> DataFrame:
     """The hero with the most points per player-week; tied heroes all stay."""
-    return top_rows(hero_points, ["name", "tag"], "points").select(
+    return rank_within(hero_points, ["name", "tag"], "points", 1).select(
         "name", "tag", F.col("hero").alias("main")
     )
 
