@@ -18,7 +18,8 @@ from fantasy_spark.operators import quality
 from fantasy_spark.operators import reports as rep
 from fantasy_spark.operators import schedule as sched
 from fantasy_spark.operators import scoring as score
-from fantasy_spark.plans.storage import run_dir
+from fantasy_spark.plans import incremental, refresh
+from fantasy_spark.plans.storage import run_dir, shared_dir
 from fantasy_spark.sources.tables import LeagueTables
 
 
@@ -318,3 +319,68 @@ def approx_players_by_hero_week(spark: SparkSession, folder: str) -> DataFrame:
 def approx_weekly_points_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return league.approx_weekly_points_quantiles(_best(t), t.season_feed)
+
+
+# Stored tables and full refreshes.
+
+
+def hero_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Computes hero facts, stores them as a table partitioned by league week
+    and returns the stored table."""
+    path = f"{run_dir(spark, 'hero_facts')}/hero_facts"
+    return refresh.store_facts(_facts(_tables(spark, folder)), path)
+
+
+def league_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh.league_refresh(spark, folder, run_dir(spark, "league_refresh"))
+
+
+def report_exports(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh.report_exports(spark, folder, run_dir(spark, "report_exports"))
+
+
+# Incremental maintenance.
+
+
+def _players(t: LeagueTables) -> DataFrame:
+    return docs.fact_players(t.player_feed, t.team_feed)
+
+
+def touched_weeks(spark: SparkSession, folder: str) -> DataFrame:
+    """Weeks touched by documents landed in the three days before the latest landing."""
+    t = _tables(spark, folder)
+    return incremental.touched_weeks(
+        t.map_docs, _manifest(t), incremental.recent_landings(t.map_docs)
+    )
+
+
+def weekly_partition_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrites the weeks touched in the three days before the latest landing."""
+    shared_dir(spark)
+    t = _tables(spark, folder)
+    return incremental.weekly_partition_refresh(
+        spark, t.map_docs, _manifest(t), _players(t), incremental.recent_landings(t.map_docs),
+        run_dir(spark, "weekly_facts"),
+    )
+
+
+def upsert_hero_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Merges all landed documents into a new fact store, replays them, and
+    returns the stored facts."""
+    shared_dir(spark)
+    t = _tables(spark, folder)
+    store = incremental.HeroFactStore(spark, run_dir(spark, "fact_store"))
+    for _ in range(2):
+        store.merge(t.map_docs, _manifest(t), _players(t))
+    return store.read()
+
+
+def refresh_match_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Merges all detail polls into a new status store, replays them, and
+    returns the stored table."""
+    shared_dir(spark)
+    store = incremental.MatchStatusStore(spark, run_dir(spark, "match_status"))
+    details = _tables(spark, folder).match_details
+    for _ in range(2):
+        store.merge(details)
+    return store.read()
