@@ -21,6 +21,7 @@ from fantasy_spark.operators import scoring as score
 from fantasy_spark.plans import incremental, refresh
 from fantasy_spark.plans.storage import run_dir, shared_dir
 from fantasy_spark.sources.tables import LeagueTables
+from fantasy_spark.streaming import streams
 
 
 def _tables(spark: SparkSession, folder: str) -> LeagueTables:
@@ -384,3 +385,55 @@ def refresh_match_status(spark: SparkSession, folder: str) -> DataFrame:
     for _ in range(2):
         store.merge(details)
     return store.read()
+
+
+# Streaming.
+
+
+def stream_hero_facts(spark: SparkSession, folder: str) -> DataFrame:
+    shared_dir(spark)
+    return streams.stream_hero_facts(
+        spark, folder, f"{folder}/map_docs.parquet", run_dir(spark, "stream_hero_facts")
+    )
+
+
+def stream_weekly_best(spark: SparkSession, folder: str) -> DataFrame:
+    shared_dir(spark)
+    return streams.stream_weekly_best(
+        spark, folder, f"{folder}/map_docs.parquet", run_dir(spark, "stream_weekly_best")
+    )
+
+
+def stream_owner_live_points(spark: SparkSession, folder: str) -> DataFrame:
+    shared_dir(spark)
+    return streams.stream_owner_live_points(
+        spark, folder, f"{folder}/map_docs.parquet", run_dir(spark, "stream_owner_points")
+    )
+
+
+def stream_watermarked_facts(spark: SparkSession, folder: str) -> DataFrame:
+    shared_dir(spark)
+    return streams.stream_watermarked_facts(
+        spark, folder, f"{folder}/map_docs.parquet", run_dir(spark, "stream_watermarked")
+    )
+
+
+def stream_match_status(spark: SparkSession, folder: str) -> DataFrame:
+    shared_dir(spark)
+    return streams.stream_match_status(
+        spark, f"{folder}/match_details.parquet", run_dir(spark, "stream_match_status")
+    )
+
+
+def stream_landing_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    shared_dir(spark)
+    return streams.stream_landing_monitor(
+        spark, f"{folder}/map_docs.parquet", run_dir(spark, "stream_landings")
+    )
+
+
+def stream_late_map_docs(spark: SparkSession, folder: str) -> DataFrame:
+    shared_dir(spark)
+    return streams.stream_late_map_docs(
+        spark, folder, f"{folder}/map_docs.parquet", run_dir(spark, "stream_late")
+    )
