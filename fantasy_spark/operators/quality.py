@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fantasy_spark.functions.columns import normalize_name
-from fantasy_spark.operators.schedule import SCHEDULE_CTE, distinct_feed
+from fantasy_spark.operators.schedule import SCHEDULE_CTE
 
 MICROS_PER_HOUR = 3_600_000_000
 
@@ -66,10 +66,12 @@ def missing_map_docs(map_docs: DataFrame, manifest: DataFrame) -> DataFrame:
 def late_map_docs(map_docs: DataFrame, match_feed: DataFrame, hours: float = 24) -> DataFrame:
     """Documents that landed more than ``hours`` after their match started;
     every landed row counts, repeats included."""
+    # Copies of a feed record are whole copies, so only the two needed
+    # columns are read and made distinct.
     starts = (
-        distinct_feed(match_feed)
+        match_feed.select(F.col("id").alias("esports_match_id"), "startDate")
         .where(F.col("startDate").isNotNull())
-        .select(F.col("id").alias("esports_match_id"), "startDate")
+        .distinct()
     )
     delay = F.unix_micros("fetched_at") - F.col("startDate") * F.lit(1000)
     return (
