@@ -34,8 +34,11 @@ def owner_weekly_points(weekly_best: DataFrame, rosters: DataFrame) -> DataFrame
     """Per owner and week, the points of the owner's players' best matches
     (tied best matches all count) and the number of such players."""
     lines = owner_lines(rosters).withColumnRenamed("player", "name")
-    return weekly_best.join(lines, "name").groupBy("fantasyTeam", "tag").agg(
-        F.sum("points").alias("points"), F.count_distinct("name").alias("players")
+    per_player = weekly_best.join(lines, "name").groupBy("fantasyTeam", "tag", "name").agg(
+        F.sum("points").alias("points")
+    )
+    return per_player.groupBy("fantasyTeam", "tag").agg(
+        F.sum("points").alias("points"), F.count(F.lit(1)).alias("players")
     )
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fantasy_spark.functions.columns import comparable_points
+from fantasy_spark.plans.storage import shared_dir
 
 
 def rank_within(df: DataFrame, partition: list[str], order_col: str, k: int) -> DataFrame:
@@ -31,7 +32,10 @@ def rank_overall(df: DataFrame, order_col: str, ranges: int = 16) -> DataFrame:
     """Adds ``rank``: 1 + the number of rows whose ``order_col``, rounded to
     six places, is strictly higher (standard competition ranking)."""
     value = comparable_points(order_col)
-    counts = df.groupBy(value.alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    shared_dir(df.sparkSession)
+    # The distinct values are stored once: the quantile pass and the ranking
+    # then read them instead of recomputing the input twice.
+    counts = df.groupBy(value.alias("_v")).agg(F.count(F.lit(1)).alias("_n")).checkpoint()
     cuts = sorted(set(counts.approxQuantile("_v", [i / ranges for i in range(1, ranges)], 0.01)))
     # A value's range is the number of cut points at or below it, so higher
     # values fall in higher ranges.

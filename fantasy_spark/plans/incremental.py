@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from fantasy_spark.operators import documents as docs
 from fantasy_spark.operators import schedule as sched
 from fantasy_spark.plans.refresh import FACT_SCHEMA
+from fantasy_spark.plans.storage import shared_dir
 from fantasy_spark.plans.store import StagedTable
 
 MAP_VERSIONS = T.StructType(
@@ -50,6 +51,7 @@ class HeroFactStore:
     """Hero facts partitioned by league week, merged poll by poll."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
+        shared_dir(spark)
         self.spark = spark
         self.facts = StagedTable(spark, f"{root}/facts", FACT_SCHEMA, "tag", key="playerID")
         self.maps = StagedTable(spark, f"{root}/maps", MAP_VERSIONS, "tag", key="matchID")
@@ -112,6 +114,7 @@ class MatchStatusStore:
     number of maps listed."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
+        shared_dir(spark)
         self.table = StagedTable(spark, root, MATCH_STATUS)
 
     def read(self) -> DataFrame:
