@@ -160,6 +160,12 @@ def match_schedule(
     )
 
 
+def sort_matches(schedule: DataFrame) -> DataFrame:
+    """The schedule in match id order, for display; the jobs never rely on row
+    order, so no other step sorts."""
+    return schedule.orderBy("id")
+
+
 def played_matches(schedule: DataFrame) -> DataFrame:
     """Schedule rows with at least one completed map."""
     return schedule.where(F.col("games") > 0)

@@ -161,9 +161,10 @@ def stream_owner_live_points(
 def stream_watermarked_facts(
     spark: SparkSession, sources: str, map_docs_path: str, root: str, delay: str = "6 hours"
 ) -> DataFrame:
-    """Hero facts from a stream that drops polls landing more than ``delay``
-    behind the latest landing time seen (the event-time watermark); repeats of
-    a poll within the watermark are dropped too."""
+    """Hero facts from a stream that drops polls whose landing time is more
+    than ``delay`` behind the latest landing time of earlier micro-batches
+    (the event-time watermark); repeats of a poll within the watermark are
+    dropped too, and their state is evicted once the watermark passes."""
     stream = (
         read_stream(spark, map_docs_path, MAP_DOCS)
         .withWatermark("fetched_at", delay)

@@ -151,3 +151,32 @@ def test_weekly_best_stream_drops_a_match_a_newer_poll_lowers(spark):
     t.map_docs.write.parquet(landing, mode="append")
     best = streams.stream_weekly_best(spark, folder, landing, root)
     assert_same_rows(spark_rows(best), spark_rows(jobs.weekly_best_match(spark, folder)))
+
+
+def test_watermarked_stream_drops_polls_behind_the_watermark(spark):
+    folder = data_dir("odd")
+    t = LeagueTables(spark, folder)
+    manifest, _ = side_inputs(t)
+    maps = [
+        (r.matchID, r.game)
+        for r in docs.current_docs(t.map_docs).join(manifest, ["matchID", "game"])
+        .select("matchID", "game").orderBy("matchID", "game").collect()
+    ]
+    late_map = maps[0]
+    is_late = (F.col("esports_match_id") == late_map[0]) & (F.col("game_number") == late_map[1])
+    landing = f"{scratch()}/landing"
+    t.map_docs.where(~is_late).write.parquet(landing, mode="append")
+    # A re-delivered poll lands in between, so the late polls meet a watermark
+    # set by an earlier micro-batch.
+    t.map_docs.where(~is_late).limit(1).write.parquet(landing, mode="append")
+    # The map's polls, moved far behind every landing seen so far, arrive last.
+    t.map_docs.where(is_late).withColumn(
+        "fetched_at", F.col("fetched_at") - F.expr("INTERVAL 400 DAYS")
+    ).write.parquet(landing, mode="append")
+    facts = streams.stream_watermarked_facts(spark, folder, landing, scratch(), delay="6 hours")
+    keys = {(r.matchID, r.game) for r in facts.select("matchID", "game").distinct().collect()}
+    expected = {
+        (r.matchID, r.game) for r in jobs.hero_facts(spark, folder).select("matchID", "game").distinct().collect()
+    }
+    assert late_map not in keys
+    assert keys == expected - {late_map}
