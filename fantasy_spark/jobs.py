@@ -18,7 +18,7 @@ from fantasy_spark.operators import quality
 from fantasy_spark.operators import reports as rep
 from fantasy_spark.operators import schedule as sched
 from fantasy_spark.operators import scoring as score
-from fantasy_spark.plans import incremental, refresh
+from fantasy_spark.plans import incremental, ratings, refresh
 from fantasy_spark.plans.storage import run_dir, shared_dir
 from fantasy_spark.sources.tables import LeagueTables
 from fantasy_spark.streaming import streams
@@ -437,3 +437,11 @@ def stream_late_map_docs(spark: SparkSession, folder: str) -> DataFrame:
     return streams.stream_late_map_docs(
         spark, folder, f"{folder}/map_docs.parquet", run_dir(spark, "stream_late")
     )
+
+
+def team_elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    schedule = sched.schedule_with_competitors(t.match_feed, t.match_details, t.match_stages)
+    return ratings.team_elo_ratings(
+        spark, league.match_results(schedule), schedule, run_dir(spark, "team_elo")
+    )
