@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fantasy_spark.operators import documents as docs
 from fantasy_spark.operators import league
 from fantasy_spark.operators import participation as part
+from fantasy_spark.operators import profiles
 from fantasy_spark.operators import quality
 from fantasy_spark.operators import reports as rep
 from fantasy_spark.operators import schedule as sched
@@ -445,3 +446,19 @@ def team_elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return ratings.team_elo_ratings(
         spark, league.match_results(schedule), schedule, run_dir(spark, "team_elo")
     )
+
+
+# Player profiles.
+
+
+def role_inference(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.role_inference(_tables(spark, folder).season_feed)
+
+
+def player_style_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.player_style_clusters(_tables(spark, folder).season_feed)
+
+
+def points_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return profiles.points_forecast(score.weekly_max_points(_totals(t)), t.match_stages)
