@@ -1,11 +1,11 @@
 """Incremental maintenance of the stored tables as new polls land.
 
-``HeroFactStore`` keeps hero facts partitioned by league week together with
-the poll each map's facts came from.  Merging a batch of map documents keeps,
+``HeroFactStore`` keeps hero facts partitioned by league week and a hash
+bucket of the match, together with the poll each map's facts came from.  Merging a batch of map documents keeps,
 per map, the batch's latest poll; a map is replaced only when that poll is
 strictly newer than the stored one, so replays and late older polls change
-nothing and batches can arrive in any order.  Only the weeks of replaced maps
-are rewritten.
+nothing and batches can arrive in any order.  Only the week-bucket partitions
+of replaced maps are rewritten.
 
 ``MatchStatusStore`` keeps one status row per match from the latest detail
 poll in the same way.
@@ -13,6 +13,8 @@ poll in the same way.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,25 +49,51 @@ def week_tags(df: DataFrame) -> list[str]:
     return sorted(r.tag for r in df.select("tag").distinct().collect())
 
 
+STORED_FACTS = T.StructType(FACT_SCHEMA.fields + [T.StructField("bucket", T.IntegerType())])
+STORED_MAPS = T.StructType(MAP_VERSIONS.fields + [T.StructField("bucket", T.IntegerType())])
+
+
 class HeroFactStore:
-    """Hero facts partitioned by league week, merged poll by poll."""
+    """Hero facts partitioned by league week and match bucket, merged poll by
+    poll.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    Within a week, matches are spread over ``buckets`` sub-partitions by a hash
+    of the match id, so a merge rewrites only the week-bucket partitions of the
+    matches it changes, not whole weeks.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 8) -> None:
         shared_dir(spark)
         self.spark = spark
-        self.facts = StagedTable(spark, f"{root}/facts", FACT_SCHEMA, "tag", key="playerID")
-        self.maps = StagedTable(spark, f"{root}/maps", MAP_VERSIONS, "tag", key="matchID")
+        self.buckets = buckets
+        parts = ["tag", "bucket"]
+        self.facts = StagedTable(spark, f"{root}/facts", STORED_FACTS, parts, key="playerID")
+        self.maps = StagedTable(spark, f"{root}/maps", STORED_MAPS, parts, key="matchID")
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("matchID"), F.lit(self.buckets)).cast("int")
+
+    @staticmethod
+    def _within(parts: list[tuple[str, int]]) -> Column:
+        """Rows of the listed week-bucket partitions (pruned at the scan)."""
+        return reduce(
+            lambda a, b: a | b,
+            [(F.col("tag") == t) & (F.col("bucket") == b) for t, b in parts],
+        )
 
     def read(self) -> DataFrame:
         self.facts.recover()
-        return self.facts.read()
+        return self.facts.read().select(*docs.FACT_COLUMNS)
 
     def replace_weeks(self, facts: DataFrame, tags: list[str]) -> None:
         """Overwrites the facts of the listed weeks; other weeks are untouched."""
-        self.facts.replace(facts.where(F.col("tag").isin(tags)), tags)
+        parts = [(t, b) for t in tags for b in range(self.buckets)]
+        self.facts.replace(
+            facts.where(F.col("tag").isin(tags)).withColumn("bucket", self._bucket()), parts
+        )
 
     def merge(self, map_docs: DataFrame, manifest: DataFrame, players: DataFrame) -> list[str]:
-        """Merges a batch of map documents; returns the league weeks rewritten.
+        """Merges a batch of map documents; returns the league weeks changed.
 
         ``manifest`` lists the completed maps with their week; ``players`` is
         the player-team dimension of the facts.
@@ -78,24 +106,28 @@ class HeroFactStore:
             .join(stored, ["matchID", "game"], "left")
             .where(F.col("_stored").isNull() | (F.col("fetched_at") > F.col("_stored")))
             .drop("_stored")
+            .withColumn("bucket", self._bucket())
             .checkpoint()
         )
-        tags = week_tags(newer)
-        if not tags:
+        # Bounded by weeks times buckets.
+        parts = sorted((r.tag, r.bucket) for r in newer.select("tag", "bucket").distinct().collect())
+        if not parts:
             return []
         changed = newer.select("matchID", "game")
-        fresh = docs.score_facts(docs.hero_stat_pivot(docs.hero_stat_lines(newer)), players)
-        kept = self.facts.read().where(F.col("tag").isin(tags)).join(
+        fresh = docs.score_facts(
+            docs.hero_stat_pivot(docs.hero_stat_lines(newer.drop("bucket"))), players
+        ).withColumn("bucket", self._bucket())
+        kept = self.facts.read().where(self._within(parts)).join(
             changed, ["matchID", "game"], "left_anti"
         )
-        self.replace_weeks(kept.unionByName(fresh.select(*docs.FACT_COLUMNS)), tags)
-        kept_maps = self.maps.read().where(F.col("tag").isin(tags)).join(
+        self.facts.replace(kept.unionByName(fresh.select(*STORED_FACTS.fieldNames())), parts)
+        kept_maps = self.maps.read().where(self._within(parts)).join(
             changed, ["matchID", "game"], "left_anti"
         )
         self.maps.replace(
-            kept_maps.unionByName(newer.select("matchID", "game", "fetched_at", "tag")), tags
+            kept_maps.unionByName(newer.select(*STORED_MAPS.fieldNames())), parts
         )
-        return tags
+        return sorted({t for t, _ in parts})
 
 
 def status_of_polls(match_details: DataFrame) -> DataFrame:

@@ -26,9 +26,10 @@ class StagedTable:
     """A Parquet table at ``root/table``, optionally partitioned, replaced
     through staging folders under ``root/staging``.
 
-    A partitioned table takes ``key``, a column that is never null in real
-    rows: replacing a partition with no rows writes one row whose ``key`` is
-    null, so the emptied partition is still replaced, and ``read`` hides it.
+    ``partition_by`` names one or more partition columns.  A partitioned table
+    takes ``key``, a column that is never null in real rows: replacing a
+    partition with no rows writes one row whose ``key`` is null, so the emptied
+    partition is still replaced, and ``read`` hides it.
     """
 
     def __init__(
@@ -36,13 +37,15 @@ class StagedTable:
         spark: SparkSession,
         root: str,
         schema: T.StructType,
-        partition_by: str | None = None,
+        partition_by: str | list[str] | None = None,
         key: str | None = None,
     ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
-        self.partition_by = partition_by
+        if isinstance(partition_by, str):
+            partition_by = [partition_by]
+        self.partition_by = list(partition_by or [])
         self.key = key
         self.path = f"{self.root}/table"
 
@@ -77,7 +80,7 @@ class StagedTable:
         writer = staged.write.mode("overwrite")
         if self.partition_by:
             writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(
-                self.partition_by
+                *self.partition_by
             )
         writer.parquet(self.path)
         self._append_log("done", staging)
@@ -88,25 +91,28 @@ class StagedTable:
             self._apply(staging)
 
     def replace(self, df: DataFrame, partitions: list | None = None) -> None:
-        """Replaces the listed partitions, and any other partition present in
-        ``df``, with ``df``'s rows; an unpartitioned table is replaced whole."""
+        """Replaces the listed partitions (values, or tuples of values for
+        several partition columns), and any other partition present in ``df``,
+        with ``df``'s rows; an unpartitioned table is replaced whole."""
         self.recover()
         staging = f"{self.root}/staging/{uuid.uuid4().hex}"
         rows = df.select(*self.schema.fieldNames())
         if self.partition_by and partitions:
             markers = self.spark.createDataFrame(
-                [(p,) for p in partitions],
-                T.StructType([self.schema[self.partition_by]]),
+                [p if isinstance(p, tuple) else (p,) for p in partitions],
+                T.StructType([self.schema[c] for c in self.partition_by]),
             ).select(
                 *[
-                    F.col(c) if c == self.partition_by else F.lit(None).cast(self.schema[c].dataType).alias(c)
+                    F.col(c)
+                    if c in self.partition_by
+                    else F.lit(None).cast(self.schema[c].dataType).alias(c)
                     for c in self.schema.fieldNames()
                 ]
             )
             rows = rows.unionByName(markers)
         writer = rows.write.mode("errorifexists")
         if self.partition_by:
-            writer = writer.partitionBy(self.partition_by)
+            writer = writer.partitionBy(*self.partition_by)
         writer.parquet(staging)
         self._append_log("pending", staging)
         self._apply(staging)

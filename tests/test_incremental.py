@@ -49,6 +49,38 @@ def test_fact_store_merges_batches_in_any_order_with_replays(spark):
     assert_same_rows(spark_rows(store.read()), spark_rows(jobs.hero_facts(spark, folder)))
 
 
+def test_fact_store_rewrites_only_the_changed_match_bucket(spark):
+    folder = data_dir("odd")
+    t = LeagueTables(spark, folder)
+    manifest, players = side_inputs(t)
+    root = scratch()
+    store = incremental.HeroFactStore(spark, root, buckets=4)
+    store.merge(t.map_docs, manifest, players)
+    facts_dir = f"{root}/facts/table"
+
+    def stamps():
+        return {
+            base: max(os.path.getmtime(f"{base}/{f}") for f in names)
+            for base, _, names in os.walk(facts_dir)
+            if "bucket=" in base and names
+        }
+
+    before = stamps()
+    one_map = docs.current_docs(t.map_docs).join(manifest, ["matchID", "game"]).orderBy(
+        "matchID", "game"
+    ).first()
+    # A made-up newer poll of one completed map, one hour after its latest.
+    newer = t.map_docs.where(
+        (F.col("esports_match_id") == one_map.matchID) & (F.col("game_number") == one_map.game)
+        & (F.col("fetched_at") == one_map.fetched_at)
+    ).limit(1).withColumn("fetched_at", F.col("fetched_at") + F.expr("INTERVAL 1 HOUR"))
+    assert store.merge(newer, manifest, players) == [one_map.tag]
+    after = stamps()
+    changed = [p for p in after if after[p] != before.get(p)]
+    assert len(changed) == 1 and f"tag={one_map.tag}" in changed[0]
+    assert_same_rows(spark_rows(store.read()), spark_rows(jobs.hero_facts(spark, folder)))
+
+
 def test_status_store_keeps_the_latest_poll(spark):
     folder = data_dir("odd")
     details = LeagueTables(spark, folder).match_details
@@ -93,8 +125,12 @@ def test_weekly_partition_refresh_rewrites_only_touched_weeks(spark):
     written = {}
     for d in os.listdir(facts_dir):
         if d.startswith("tag="):
-            files = os.listdir(f"{facts_dir}/{d}")
-            written[d[4:]] = min(os.path.getmtime(f"{facts_dir}/{d}/{f}") for f in files)
+            times = [
+                os.path.getmtime(f"{base}/{f}")
+                for base, _, names in os.walk(f"{facts_dir}/{d}")
+                for f in names
+            ]
+            written[d[4:]] = min(times)
     untouched = set(written) - touched
     assert touched and untouched
     assert max(written[w] for w in untouched) < min(written[w] for w in touched)
