@@ -110,6 +110,10 @@ class StagedTable:
                 ]
             )
             rows = rows.unionByName(markers)
+        if self.partition_by:
+            # One writer per partition where the data is small, several where
+            # it is large: adaptive execution sizes the files.
+            rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
