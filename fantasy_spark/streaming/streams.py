@@ -196,8 +196,11 @@ def stream_landing_monitor(spark: SparkSession, map_docs_path: str, root: str) -
     landings = f"{root}/landings"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # The hour is cut on epoch seconds, so it is the UTC hour whatever
+        # the session's time zone.
+        hour = F.timestamp_seconds(F.floor(F.unix_seconds("fetched_at") / 3600) * 3600)
         batch.groupBy(
-            F.date_trunc("hour", "fetched_at").alias("hour"),
+            hour.alias("hour"),
             "esports_match_id", "game_number", "fetched_at",
         ).agg(F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(
             f"{landings}/batch={batch_id}"
