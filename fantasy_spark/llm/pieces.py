@@ -117,16 +117,12 @@ class PieceCodec:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, as little-endian 32-bit integers; a text that holds the space mark keeps it as bytes."""
         marked = {k: t for k, t in enumerate(texts) if SPACE in t}
-        chunks = [[] if k in marked else self.split(t) for k, t in enumerate(texts)]
-        self.cache.learn(c for own in chunks for c in own)
-        found = [self.cache.encode(own) for own in chunks]
+        found = self.cache.encode([[] if k in marked else self.split(t) for k, t in enumerate(texts)])
         mark = np.array([self.byte_ids[b] for b in SPACE.encode()], "<i4").tobytes()
         for k, text in marked.items():
             first, *rest = text.split(SPACE)
-            parts = [self.chunks.findall(SPACE + first.replace(" ", SPACE))]
-            parts += [self.chunks.findall(part.replace(" ", SPACE)) for part in rest]
-            self.cache.learn(c for own in parts for c in own)
-            found[k] = mark.join(map(self.cache.encode, parts))
+            parts = [SPACE + first.replace(" ", SPACE), *(part.replace(" ", SPACE) for part in rest)]
+            found[k] = mark.join(self.cache.encode([self.chunks.findall(part) for part in parts]))
         return found
 
     def decode(self, ids: bytes) -> str:

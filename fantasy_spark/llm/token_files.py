@@ -13,6 +13,7 @@ spaces in order, and a worker encodes each distinct chunk once.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -21,53 +22,126 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fantasy_spark.llm.chunk_cache import ChunkCache
-from fantasy_spark.llm.text_arrays import text_slices
+from fantasy_spark.llm.text_arrays import LOWER, byte_class, span_hashes, spans, text_slices
+from fantasy_spark.plans.storage import shared_dir
 
 END_OF_DOCUMENT = 1
 ROWS_PER_INDEX = 1000
 
-_CACHES: dict[int, ChunkCache] = {}
-_LAST_LATIN = "ɏ"
+#: Chunks that a worker remembers, and the most ids of one; longer ones are encoded each time.
+TABLE_ROWS = 1 << 21
+TABLE_WIDTH = 8
 
+_TABLES: dict[int, TokenTable] = {}
+_CHUNK = byte_class((0, 9), (11, 31), (33, 255))
+_LETTER = byte_class((97, 122))
+_MARK = byte_class((33, 38), (40, 47), (58, 64), (91, 96), (123, 126))
+_SPECIAL = b"<|"
+#: A word of lower-case Latin letters, which the tokenizer never splits before it merges letters.
+_PLAIN = re.compile("[a-zà-öø-įı-ɏ]+")
+#: Ends the last token of each word in the vocabulary.
+_WORD_END = "</w>"
 
-def _plain(chunk: str) -> tuple[str, str]:
-    """A lower-case word and a final mark that together have the ids of ``chunk``.
-
-    Only for words of Latin letters, where lower-casing is the same everywhere;
-    any other chunk stays whole.
-    """
-    word, mark = (chunk[:-1], chunk[-1]) if chunk[-1:] in (".", ",") else (chunk, "")
-    return (word.lower(), mark) if word.isalpha() and max(word) <= _LAST_LATIN else (chunk, "")
 
+class WordEncoder:
+    """Encodes distinct chunks without white space."""
 
-def chunk_encoder(tokenizer_json: str) -> ChunkCache:
-    """Encodes chunks without white space with the tokenizer described by ``tokenizer_json``."""
-    key = hash(tokenizer_json)
-    if key not in _CACHES:
+    def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        words: dict[str, bytes] = {}
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith(_WORD_END)]] = True
+
+    def encode_each(self, chunks: list[str]) -> dict[str, np.ndarray]:
+        found = self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
+        return {c: np.array(e.ids, np.uint32) for c, e in zip(chunks, found, strict=True)}
+
+    def encode_words(self, words: list[str]) -> dict[str, np.ndarray]:
+        """Ids of words of letters, encoded as one text and cut where words end."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
+        ends = np.flatnonzero(self.ends[ids]) + 1
+        if len(ends) != len(words):
+            return self.encode_each(words)
+        return {w: ids[a:b] for w, a, b in zip(words, [0, *ends[:-1].tolist()], ends.tolist(), strict=True)}
+
+    def __call__(self, chunks: list[str]) -> list[np.ndarray]:
+        words = [c for c in chunks if _PLAIN.fullmatch(c)]
+        found = self.encode_words(words) if words else {}
+        found |= self.encode_each([c for c in chunks if c not in found])
+        return [found[c] for c in chunks]
 
-        def encode_all(chunks: list[str]) -> list[bytes]:
-            parts = [_plain(c) for c in chunks]
-            if len(words) > 500_000:
-                words.clear()
-            new = list({p for pair in parts for p in pair}.difference(words))
-            found = tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            words.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found, strict=True))
-            return [words[word] + words[mark] for word, mark in parts]
 
-        _CACHES.clear()
-        _CACHES[key] = ChunkCache(encode_all)
-    return _CACHES[key]
+def chunk_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Parts of texts that can be encoded on their own: (starts, ends, first part of each text).
 
+    They end at spaces and line breaks, and where an ASCII mark other than an
+    apostrophe follows a lower-case ASCII letter.
+    """
+    starts, ends, _ = spans(_CHUNK[data], offsets)
+    cuts = np.flatnonzero(_MARK[data[1:]] & _LETTER[data[:-1]]) + 1
+    inner = offsets[1:-1]
+    if len(inner) and len(cuts):
+        cuts = cuts[~np.isin(cuts, inner)]
+    starts = np.sort(np.concatenate([starts, cuts]), kind="stable")
+    return starts, np.sort(np.concatenate([ends, cuts]), kind="stable"), np.searchsorted(starts, offsets)
+
+
+class TokenTable:
+    """Ids of recent chunks in a table of fixed size, looked up for a whole slice of texts at once.
 
-def _id_lists(encoded: list[bytes]) -> pa.Array:
-    values = np.frombuffer(b"".join(encoded), "<i4")
-    ends = np.cumsum([0, *map(len, encoded)]) // 4
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int32()))
+    A chunk's hash names its row, and a new chunk takes the row of an older one.
+    """
+
+    def __init__(self, encode: WordEncoder):
+        self.encode = encode
+        self.keys = np.zeros(TABLE_ROWS, np.uint64)
+        self.counts = np.zeros(TABLE_ROWS, np.int64)
+        self.ids = np.zeros((TABLE_ROWS, TABLE_WIDTH), np.uint32)
+
+    def lookup(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after another, and where each text starts."""
+        if _SPECIAL in data.tobytes():  # perhaps the name of a special token, which has one id as it is
+            starts, ends, first = spans(_CHUNK[data], offsets)
+        else:
+            data = LOWER[data]
+            starts, ends, first = chunk_spans(data, offsets)
+        hashes = span_hashes(data, starts, ends) | np.uint64(1)
+        row = (hashes >> np.uint64(64 - TABLE_ROWS.bit_length() + 1)).astype(np.int64)
+        ids, counts = self.ids[row], self.counts[row]
+        new = np.flatnonzero(self.keys[row] != hashes)
+        long: dict[int, np.ndarray] = {}
+        if len(new):
+            _, at, number = np.unique(hashes[new], return_index=True, return_inverse=True)
+            at = new[at]
+            found = self.encode([data[a:b].tobytes().decode() for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)])
+            sizes = np.array([len(f) for f in found])
+            padded = np.zeros((len(found), TABLE_WIDTH), np.uint32)
+            kept = np.minimum(sizes, TABLE_WIDTH)
+            padded[np.arange(TABLE_WIDTH) < kept[:, None]] = np.concatenate([f[:TABLE_WIDTH] for f in found])
+            ids[new], counts[new] = padded[number], sizes[number]
+            long = {k: found[i] for k, i in zip(new.tolist(), number.tolist(), strict=True) if sizes[i] > TABLE_WIDTH}
+            short = np.flatnonzero(sizes <= TABLE_WIDTH)
+            self.keys[row[at[short]]] = hashes[at[short]]
+            # Two new chunks may share a row; the table then holds whichever came last in all three columns.
+            self.counts[row[at[short]]], self.ids[row[at[short]]] = sizes[short], padded[short]
+        out = np.empty(counts.sum(), np.uint32)
+        in_table = counts <= TABLE_WIDTH
+        narrow = np.repeat(in_table, counts)
+        out[narrow] = ids[(np.arange(TABLE_WIDTH) < counts[:, None]) & in_table[:, None]]
+        if long:
+            out[~narrow] = np.concatenate([long[k] for k in sorted(long)])
+        return out, np.concatenate(([0], np.cumsum(counts)))[first]
+
+
+def token_table(tokenizer_json: str) -> TokenTable:
+    """The table of the tokenizer that the text describes, made once per worker process."""
+    key = hash(tokenizer_json)
+    if key not in _TABLES:
+        _TABLES.clear()
+        _TABLES[key] = TokenTable(WordEncoder(tokenizer_json))
+    return _TABLES[key]
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_json: str) -> None:
@@ -78,15 +152,14 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str) -> None:
     in order of their texts.
     """
     sent = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
-    end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, place = chunk_encoder(sent.value), 0
+        table, place = token_table(sent.value), 0
         for batch in batches:
-            for rows, _, _ in text_slices(batch, "text"):
-                texts = [(t or "").replace("\n", " ").split(" ") for t in rows.column("text").to_pylist()]
-                cache.learn(c for chunks in texts for c in chunks)
-                ids = _id_lists([cache.encode(chunks) + end for chunks in texts])
+            for rows, data, offsets in text_slices(batch, "text"):
+                found, first = table.lookup(data, offsets)
+                ended = np.insert(found, first[1:], END_OF_DOCUMENT).astype(np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(first + np.arange(len(first)), pa.int32()), pa.array(ended))
                 places = np.arange(place, place + len(ids))
                 place += len(ids)
                 yield pa.record_batch({"doc_id": rows.column("doc_id"), "place": places, "ids": ids})
@@ -132,7 +205,8 @@ def token_positions(tokens: DataFrame) -> DataFrame:
                 }
             )
 
-    rows = tokens.mapInArrow(digest, "doc_id long, place long, file_no int, n_tokens long, ids_crc32 long")
+    shared_dir(tokens.sparkSession)
+    rows = tokens.mapInArrow(digest, "doc_id long, place long, file_no int, n_tokens long, ids_crc32 long").checkpoint()
     in_file = Window.partitionBy("file_no").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     in_order = Window.orderBy("file_no").rowsBetween(Window.unboundedPreceding, 0)
     totals = rows.groupBy("file_no").agg(F.sum("n_tokens").alias("total"))

@@ -19,13 +19,17 @@ JSON = (Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json").read_text()
 PLAIN = Tokenizer.from_str(JSON)
 
 
-@settings(max_examples=300, deadline=None)
-@given(st.one_of(st.text(max_size=60), st.text(alphabet="abZÉéßΣσİı.,'’!t s\n\t́\xa0", max_size=60)))
-def test_chunks_have_the_ids_of_the_whole_text(text):
-    cache = token_files.chunk_encoder(JSON)
-    chunks = text.replace("\n", " ").split(" ")
-    cache.learn(chunks)
-    assert np.frombuffer(cache.encode(chunks), "<u4").tolist() == PLAIN.encode(text, add_special_tokens=False).ids
+TEXT = st.one_of(st.text(max_size=60), st.text(alphabet="abZÉéßΣσİı.,'’!t s\n\t\u0301\xa0", max_size=60))
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(TEXT, min_size=1, max_size=4))
+def test_chunks_have_the_ids_of_the_whole_text(texts):
+    texts += ["aé" * 30, *texts]
+    data = "".join(texts).encode()
+    offsets = np.cumsum([0, *(len(t.encode()) for t in texts)])
+    ids, first = token_files.token_table(JSON).lookup(np.frombuffer(data, np.uint8), offsets)
+    assert [ids[a:b].tolist() for a, b in zip(first[:-1], first[1:], strict=True)] == [PLAIN.encode(t, add_special_tokens=False).ids for t in texts]
 
 
 def test_positions_read_back_from_the_files(spark):
