@@ -14,8 +14,7 @@ from fantasy_spark.plans.storage import run_dir
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents whose lines read like junk."""
-    labels = jobs.table(spark, sf_dir, "labels")
-    return line_quality.drop_bad(docs, line_quality.fit(jobs.labelled_documents(docs, labels)))
+    return line_quality.drop_bad(docs, jobs.fit_quality(docs, jobs.table(spark, sf_dir, "labels")))
 
 
 def keep_civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

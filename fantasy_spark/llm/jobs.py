@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fantasy_spark.llm import contamination, language, line_quality, main_text, near_duplicates, pieces, token_files, toxicity, url_filter
-from fantasy_spark.llm.samples import held_out
+from fantasy_spark.llm.samples import bounded_sample, held_out
 from fantasy_spark.plans.storage import run_dir
 
 
@@ -71,17 +71,33 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.find_groups(table(spark, folder, "documents"), size=2)
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents outside fold 0 with their labels; of repeated labels of a document, the lowest count."""
+def known_labels(labels: DataFrame) -> DataFrame:
+    """One row per labelled document outside fold 0; of repeated labels, the worse one counts."""
     once = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
-    texts = docs.select("doc_id", "text").filter(~held_out() & F.col("doc_id").isNotNull())
-    return texts.join(once, "doc_id")
+    return once.filter(~held_out() & F.col("doc_id").isNotNull())
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, by: str, per_label: int) -> DataFrame:
+    """Documents with about ``per_label`` rows of each value of the label ``by``.
+
+    The labels are sampled before any text is read, so what every task gets is bounded
+    and no text is shuffled.
+    """
+    sample = bounded_sample(labels.filter(F.col(by).isNotNull()), by, per_label)
+    return docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> toxicity.Chain:
     """The chain of labelled harms: low quality first, whose chance then helps to judge toxicity."""
-    rows = labelled_documents(docs, labels).withColumn("low_quality", 1 - F.col("quality"))
-    return toxicity.fit(rows, ("low_quality", "toxic"))
+    rows = labelled_sample(docs, known_labels(labels), "toxic", toxicity.DOCUMENTS_PER_LABEL)
+    return toxicity.fit(rows.withColumn("low_quality", 1 - F.col("quality")), ("low_quality", "toxic"))
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame) -> line_quality.LineField:
+    """The line field of the labelled documents, set to their overall share of good ones."""
+    known = known_labels(labels)
+    rows = labelled_sample(docs, known, "quality", line_quality.DOCUMENTS_PER_LABEL)
+    return line_quality.fit(rows, known.agg(F.avg("quality")).first()[0])
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,7 +117,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The chance that each document is of good quality."""
     docs = table(spark, folder, "documents")
-    field = line_quality.fit(labelled_documents(docs, table(spark, folder, "labels")))
+    field = fit_quality(docs, table(spark, folder, "labels"))
     predicted = (F.col("score") >= line_quality.THRESHOLD).cast("int")
     return line_quality.score(docs, field).select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))
 

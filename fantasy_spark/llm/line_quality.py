@@ -166,9 +166,11 @@ def fit_field(features: np.ndarray, chars: np.ndarray, first: np.ndarray, labels
     return LineField(field.weights, field.bond, float(scale), float(shift))
 
 
-def fit(labelled: DataFrame, per_label: int = DOCUMENTS_PER_LABEL) -> LineField:
+def fit(labelled: DataFrame, prior: float | None = None, per_label: int = DOCUMENTS_PER_LABEL) -> LineField:
     """A field for ``labelled(doc_id, text, quality)`` with quality 1 for good documents and 0 for bad ones.
 
+    ``prior`` is the share of good documents to expect; by default that of ``labelled``.
+
     Rows with a null text or label are left out, and about ``per_label`` documents of
     each label are used.  Without labelled rows every document gets the chance 0.5.
     """
@@ -190,7 +192,8 @@ def fit(labelled: DataFrame, per_label: int = DOCUMENTS_PER_LABEL) -> LineField:
     width = 3 * OWN_FEATURES + 1
     both = np.frombuffer(b"".join(lines), "<f4").reshape(-1, width).astype(np.float64)
     first = np.cumsum([0, *(len(own) // 4 // width for own in lines)])
-    prior = sizes.get(1, 0) / max(sum(sizes.values()), 1)
+    if prior is None:
+        prior = sizes.get(1, 0) / max(sum(sizes.values()), 1)
     return fit_field(both[:, :-1], both[:, -1], first, rows["quality"].to_numpy(), prior)
 
 
