@@ -373,8 +373,8 @@ def upsert_hero_facts(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     store = incremental.HeroFactStore(spark, run_dir(spark, "fact_store"))
     for _ in range(2):
-        store.merge(t.map_docs, _manifest(t), _players(t))
-    return store.read()
+        store.merge(t.map_docs)
+    return store.read(_manifest(t), _players(t))
 
 
 def refresh_match_status(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,20 +1,18 @@
 """Incremental maintenance of the stored tables as new polls land.
 
-``HeroFactStore`` keeps hero facts partitioned by league week and a hash
-bucket of the match, together with the poll each map's facts came from.  Merging a batch of map documents keeps,
-per map, the batch's latest poll; a map is replaced only when that poll is
-strictly newer than the stored one, so replays and late older polls change
-nothing and batches can arrive in any order.  Only the week-bucket partitions
-of replaced maps are rewritten.
+``HeroFactStore`` keeps the stats of the latest poll of every landed map,
+whether its match is concluded or not.  Completion, league week, players and
+teams are joined when facts are read, so a match that concludes, moves to
+another week or is set back needs no new poll to be right.  A map is replaced
+only by a strictly newer poll, so replays and late older polls change nothing
+and batches can arrive in any order.
 
 ``MatchStatusStore`` keeps one status row per match from the latest detail
-poll in the same way.
+poll in the same way.  Both rewrite only the match buckets that a batch changes.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,12 +23,27 @@ from fantasy_spark.plans.refresh import FACT_SCHEMA
 from fantasy_spark.plans.storage import shared_dir
 from fantasy_spark.plans.store import StagedTable
 
-MAP_VERSIONS = T.StructType(
+#: Matches that one bucket of a new store holds on average.
+MATCHES_PER_BUCKET = 2000
+LEAST_BUCKETS = 8
+
+STORED_MAPS = T.StructType(
     [
         T.StructField("matchID", T.LongType()),
         T.StructField("game", T.IntegerType()),
         T.StructField("fetched_at", T.TimestampType()),
-        T.StructField("tag", T.StringType()),
+        T.StructField("bucket", T.IntegerType()),
+    ]
+)
+
+STORED_STATS = T.StructType(
+    [
+        T.StructField("playerID", T.LongType()),
+        T.StructField("matchID", T.LongType()),
+        T.StructField("game", T.IntegerType()),
+        T.StructField("hero", T.StringType()),
+        *(T.StructField(stat, T.DoubleType()) for stat in docs.SCORED_STATS),
+        T.StructField("bucket", T.IntegerType()),
     ]
 )
 
@@ -40,94 +53,107 @@ MATCH_STATUS = T.StructType(
         T.StructField("fetched_at", T.TimestampType()),
         T.StructField("games", T.IntegerType()),
         T.StructField("maps", T.IntegerType()),
+        T.StructField("bucket", T.IntegerType()),
     ]
 )
 
+LAYOUT = T.StructType([T.StructField("buckets", T.IntegerType())])
+
 
 def week_tags(df: DataFrame) -> list[str]:
     """The distinct league weeks of a frame; bounded by the calendar."""
     return sorted(r.tag for r in df.select("tag").distinct().collect())
 
 
-STORED_FACTS = T.StructType(FACT_SCHEMA.fields + [T.StructField("bucket", T.IntegerType())])
-STORED_MAPS = T.StructType(MAP_VERSIONS.fields + [T.StructField("bucket", T.IntegerType())])
+def content_key(*columns: str) -> Column:
+    """A key of a group's rows that does not depend on their order."""
+    return F.sum(F.xxhash64(*columns).cast("decimal(20,0)")).cast("string")
 
 
-class HeroFactStore:
-    """Hero facts partitioned by league week and match bucket, merged poll by
-    poll.
+class MatchBuckets:
+    """Spreads matches over buckets by a hash of their id.
 
-    Within a week, matches are spread over ``buckets`` sub-partitions by a hash
-    of the match id, so a merge rewrites only the week-bucket partitions of the
-    matches it changes, not whole weeks.
+    The number of buckets follows the size of the first batch and is stored
+    beside the tables, so later runs keep it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 8) -> None:
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None) -> None:
+        self.layout = StagedTable(spark, f"{root}/layout", LAYOUT)
+        self.wanted = buckets
+
+    def count(self, batch: DataFrame) -> int:
+        self.layout.recover()
+        stored = self.layout.read().first()
+        if stored:
+            return stored.buckets
+        needed = self.wanted
+        if needed is None:
+            matches = batch.agg(F.approx_count_distinct("matchID")).first()[0]
+            needed = max(LEAST_BUCKETS, -(-matches // MATCHES_PER_BUCKET))
+        self.layout.replace(self.layout.spark.createDataFrame([(needed,)], LAYOUT))
+        return needed
+
+    def of(self, batch: DataFrame) -> DataFrame:
+        """``batch`` with the bucket of its ``matchID``."""
+        return batch.withColumn("bucket", F.pmod(F.xxhash64("matchID"), F.lit(self.count(batch))).cast("int"))
+
+
+def changed_buckets(batch: DataFrame) -> list[int]:
+    """The buckets of a batch's rows; bounded by the number of buckets."""
+    return sorted(r.bucket for r in batch.select("bucket").distinct().collect())
+
+
+class HeroFactStore:
+    """Stats per player, map and hero in match buckets, merged poll by poll."""
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None) -> None:
         shared_dir(spark)
         self.spark = spark
-        self.buckets = buckets
-        parts = ["tag", "bucket"]
-        self.facts = StagedTable(spark, f"{root}/facts", STORED_FACTS, parts, key="playerID")
-        self.maps = StagedTable(spark, f"{root}/maps", STORED_MAPS, parts, key="matchID")
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64("matchID"), F.lit(self.buckets)).cast("int")
-
-    @staticmethod
-    def _within(parts: list[tuple[str, int]]) -> Column:
-        """Rows of the listed week-bucket partitions (pruned at the scan)."""
-        return reduce(
-            lambda a, b: a | b,
-            [(F.col("tag") == t) & (F.col("bucket") == b) for t, b in parts],
-        )
-
-    def read(self) -> DataFrame:
-        self.facts.recover()
-        return self.facts.read().select(*docs.FACT_COLUMNS)
-
-    def replace_weeks(self, facts: DataFrame, tags: list[str]) -> None:
-        """Overwrites the facts of the listed weeks; other weeks are untouched."""
-        parts = [(t, b) for t in tags for b in range(self.buckets)]
-        self.facts.replace(
-            facts.where(F.col("tag").isin(tags)).withColumn("bucket", self._bucket()), parts
-        )
+        self.buckets = MatchBuckets(spark, root, buckets)
+        self.stats = StagedTable(spark, f"{root}/stats", STORED_STATS, "bucket", key="playerID")
+        self.maps = StagedTable(spark, f"{root}/maps", STORED_MAPS, "bucket", key="matchID")
 
-    def merge(self, map_docs: DataFrame, manifest: DataFrame, players: DataFrame) -> list[str]:
-        """Merges a batch of map documents; returns the league weeks changed.
+    def read(self, manifest: DataFrame, players: DataFrame) -> DataFrame:
+        """Hero facts of the completed maps in ``manifest``, with their week.
 
-        ``manifest`` lists the completed maps with their week; ``players`` is
-        the player-team dimension of the facts.
+        ``players`` is the player-team dimension of the facts.
         """
-        self.facts.recover()
+        self.stats.recover()
+        completed = self.stats.read().drop("bucket").join(manifest, ["matchID", "game"])
+        return docs.score_facts(completed, players).select(*docs.FACT_COLUMNS)
+
+    def week_versions(self, manifest: DataFrame) -> dict[str, str]:
+        """For each league week, a key of its completed maps and their polls."""
+        self.maps.recover()
+        maps = self.maps.read().join(manifest, ["matchID", "game"])
+        rows = maps.groupBy("tag").agg(content_key("matchID", "game", "fetched_at").alias("version"))
+        return {r.tag: r.version for r in rows.collect()}
+
+    def merge(self, map_docs: DataFrame) -> int:
+        """Merges a batch of map documents; returns how many buckets changed."""
+        self.stats.recover()
         self.maps.recover()
         stored = self.maps.read().select("matchID", "game", F.col("fetched_at").alias("_stored"))
-        newer = (
-            docs.completed_docs(map_docs, manifest)
+        newer = self.buckets.of(
+            docs.current_docs(map_docs)
             .join(stored, ["matchID", "game"], "left")
             .where(F.col("_stored").isNull() | (F.col("fetched_at") > F.col("_stored")))
             .drop("_stored")
-            .withColumn("bucket", self._bucket())
             .checkpoint()
         )
-        # Bounded by weeks times buckets.
-        parts = sorted((r.tag, r.bucket) for r in newer.select("tag", "bucket").distinct().collect())
+        parts = changed_buckets(newer)
         if not parts:
-            return []
+            return 0
         changed = newer.select("matchID", "game")
-        fresh = docs.score_facts(
-            docs.hero_stat_pivot(docs.hero_stat_lines(newer.drop("bucket"))), players
-        ).withColumn("bucket", self._bucket())
-        kept = self.facts.read().where(self._within(parts)).join(
-            changed, ["matchID", "game"], "left_anti"
-        )
-        self.facts.replace(kept.unionByName(fresh.select(*STORED_FACTS.fieldNames())), parts)
-        kept_maps = self.maps.read().where(self._within(parts)).join(
-            changed, ["matchID", "game"], "left_anti"
-        )
-        self.maps.replace(
-            kept_maps.unionByName(newer.select(*STORED_MAPS.fieldNames())), parts
-        )
-        return sorted({t for t, _ in parts})
+
+        def others(table: StagedTable) -> DataFrame:
+            return table.read().where(F.col("bucket").isin(parts)).join(changed, ["matchID", "game"], "left_anti")
+
+        fresh = self.buckets.of(docs.hero_stat_pivot(docs.hero_stat_lines(newer)))
+        self.stats.replace(others(self.stats).unionByName(fresh), parts)
+        # Last, so that a merge that stopped before this is done again by a replay.
+        self.maps.replace(others(self.maps).unionByName(newer.select(*STORED_MAPS.fieldNames())), parts)
+        return len(parts)
 
 
 def status_of_polls(match_details: DataFrame) -> DataFrame:
@@ -145,29 +171,31 @@ class MatchStatusStore:
     """One row per match from its latest detail poll: completed maps and the
     number of maps listed."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None) -> None:
         shared_dir(spark)
-        self.table = StagedTable(spark, root, MATCH_STATUS)
+        self.buckets = MatchBuckets(spark, root, buckets)
+        self.table = StagedTable(spark, f"{root}/status", MATCH_STATUS, "bucket", key="matchID")
 
     def read(self) -> DataFrame:
         self.table.recover()
-        return self.table.read()
+        return self.table.read().drop("bucket")
 
     def merge(self, match_details: DataFrame) -> bool:
         """Merges a batch of detail polls; returns whether anything changed."""
         self.table.recover()
         stored = self.table.read()
-        incoming = status_of_polls(match_details).checkpoint()
-        newer = incoming.join(
-            stored.select("matchID", F.col("fetched_at").alias("_stored")), "matchID", "left"
-        ).where(F.col("_stored").isNull() | (F.col("fetched_at") > F.col("_stored")))
-        if newer.isEmpty():
-            return False
-        merged = stored.unionByName(incoming).groupBy("matchID").agg(
-            F.max_by(F.struct("fetched_at", "games", "maps"), "fetched_at").alias("s")
-        ).select("matchID", "s.fetched_at", "s.games", "s.maps")
-        self.table.replace(merged)
-        return True
+        newer = self.buckets.of(
+            status_of_polls(match_details)
+            .join(stored.select("matchID", F.col("fetched_at").alias("_stored")), "matchID", "left")
+            .where(F.col("_stored").isNull() | (F.col("fetched_at") > F.col("_stored")))
+            .drop("_stored")
+            .checkpoint()
+        )
+        parts = changed_buckets(newer)
+        if parts:
+            kept = stored.where(F.col("bucket").isin(parts)).join(newer.select("matchID"), "matchID", "left_anti")
+            self.table.replace(kept.unionByName(newer), parts)
+        return bool(parts)
 
 
 def touched_weeks(map_docs: DataFrame, manifest: DataFrame, since: Column) -> DataFrame:
@@ -200,13 +228,13 @@ def weekly_partition_refresh(
     """Builds a week-partitioned fact store from the documents landed up to
     ``since``, then rewrites only the weeks touched by later documents from
     the whole input; returns the store's rows."""
-    store = HeroFactStore(spark, root)
+    store = StagedTable(spark, f"{root}/facts", FACT_SCHEMA, "tag", key="playerID")
     early_docs = map_docs.where(F.col("fetched_at") <= since)
     early = docs.score_facts(
         docs.hero_stat_pivot(docs.hero_stat_lines(docs.completed_docs(early_docs, manifest))),
         players,
     ).checkpoint()
-    store.replace_weeks(early, week_tags(early))
+    store.replace(early, week_tags(early))
     touched = week_tags(touched_weeks(map_docs, manifest, since))
     if touched:
         full = docs.score_facts(
@@ -217,8 +245,8 @@ def weekly_partition_refresh(
             ),
             players,
         )
-        store.replace_weeks(full, touched)
-    return store.read()
+        store.replace(full, touched)
+    return store.read().select(*docs.FACT_COLUMNS)
 
 
 # Reference SQL (DuckDB).

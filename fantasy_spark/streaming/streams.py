@@ -21,11 +21,14 @@ from fantasy_spark.operators import league
 from fantasy_spark.operators import quality
 from fantasy_spark.operators import schedule as sched
 from fantasy_spark.operators import scoring as score
-from fantasy_spark.plans.incremental import HeroFactStore, MatchStatusStore
+from fantasy_spark.plans.incremental import HeroFactStore, MatchStatusStore, content_key
 from fantasy_spark.plans.store import StagedTable
 from fantasy_spark.sources.schemas import MAP_DOCS, MATCH_DETAILS
 from fantasy_spark.sources.tables import LeagueTables
 
+#: Landed data that one micro-batch takes; many small files make one batch.
+BATCH_BYTES = 64 << 30
+
 WEEKLY_BEST = T.StructType(
     [
         T.StructField("name", T.StringType()),
@@ -48,6 +51,8 @@ OWNER_POINTS = T.StructType(
     ]
 )
 
+WEEK_VERSIONS = T.StructType([T.StructField("tag", T.StringType()), T.StructField("version", T.StringType())])
+
 LANDINGS = T.StructType(
     [
         T.StructField("hour", T.TimestampType()),
@@ -70,14 +75,14 @@ def exact_glob(path: str) -> str:
 
 
 def read_stream(
-    spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int = 1
+    spark: SparkSession, path: str, schema: T.StructType, bytes_per_trigger: int = BATCH_BYTES
 ) -> DataFrame:
     """A file stream of Parquet polls landing at ``path`` (a file, a folder or
-    a glob), taking ``files_per_trigger`` new files per micro-batch."""
+    a glob), taking about ``bytes_per_trigger`` of new files per micro-batch."""
     source = path if any(ch in path for ch in "*?[{") else exact_glob(path)
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", bytes_per_trigger)
         .parquet(source)
     )
 
@@ -98,7 +103,14 @@ def run_batches(
 
 class LiveLeague:
     """Hero facts, weekly bests and owner points kept current from a stream
-    of map documents.  Each batch rewrites only the weeks it touched."""
+    of map documents.
+
+    Weekly bests and owner points are derived from the facts.  For each week the
+    store notes which polls, players and rosters they were made from, after both
+    are written.  A week whose note differs from the present inputs is made
+    again, so neither a stop between two writes nor a change of the schedule
+    leaves it stale.
+    """
 
     def __init__(self, spark: SparkSession, sources: str, root: str) -> None:
         self.spark = spark
@@ -106,6 +118,7 @@ class LiveLeague:
         self.facts = HeroFactStore(spark, f"{root}/facts")
         self.best = StagedTable(spark, f"{root}/weekly_best", WEEKLY_BEST, "tag", key="name")
         self.owners = StagedTable(spark, f"{root}/owner_points", OWNER_POINTS, "tag", key="fantasyTeam")
+        self.weeks = StagedTable(spark, f"{root}/weeks", WEEK_VERSIONS)
         self.checkpoint = f"{root}/checkpoint"
 
     def _side_inputs(self) -> tuple[LeagueTables, DataFrame, DataFrame]:
@@ -117,28 +130,46 @@ class LiveLeague:
         )
         return t, manifest, docs.fact_players(t.player_feed, t.team_feed)
 
-    def merge_batch(self, batch: DataFrame, with_reports: bool) -> None:
+    def read_facts(self) -> DataFrame:
+        """The facts of the maps that are completed now."""
+        _, manifest, players = self._side_inputs()
+        return self.facts.read(manifest, players)
+
+    def refresh(self) -> list[str]:
+        """Makes weekly bests and owner points of changed weeks again; returns these weeks."""
         t, manifest, players = self._side_inputs()
-        tags = self.facts.merge(batch, manifest, players)
-        if not tags or not with_reports:
-            return
-        facts = self.facts.read().where(F.col("tag").isin(tags))
-        best = score.weekly_best_match(score.match_totals(facts)).checkpoint()
-        self.best.replace(best, tags)
-        self.owners.replace(league.owner_weekly_points(best, t.rosters), tags)
+        for table in (self.best, self.owners, self.weeks):
+            table.recover()
+        around = "/".join(str(df.agg(content_key(*df.columns)).first()[0]) for df in (players, t.rosters))
+        present = {tag: f"{version}/{around}" for tag, version in self.facts.week_versions(manifest).items()}
+        noted = {r.tag: r.version for r in self.weeks.read().collect()}
+        tags = sorted(tag for tag in present.keys() | noted.keys() if present.get(tag) != noted.get(tag))
+        if tags:
+            facts = self.facts.read(manifest.where(F.col("tag").isin(tags)), players)
+            best = score.weekly_best_match(score.match_totals(facts)).checkpoint()
+            self.best.replace(best, tags)
+            self.owners.replace(league.owner_weekly_points(best, t.rosters), tags)
+            self.weeks.replace(self.spark.createDataFrame(sorted(present.items()), WEEK_VERSIONS))
+        return tags
 
     def run(self, map_docs_path: str, with_reports: bool = True, stream: DataFrame | None = None) -> None:
         docs_stream = stream if stream is not None else read_stream(self.spark, map_docs_path, MAP_DOCS)
-        run_batches(
-            docs_stream, self.checkpoint, lambda batch, _: self.merge_batch(batch, with_reports)
-        )
+
+        def merge(batch: DataFrame, _: int) -> None:
+            self.facts.merge(batch)
+            if with_reports:
+                self.refresh()
+
+        run_batches(docs_stream, self.checkpoint, merge)
+        if with_reports:
+            self.refresh()
 
 
 def stream_hero_facts(spark: SparkSession, sources: str, map_docs_path: str, root: str) -> DataFrame:
     """Hero facts maintained from a stream of map documents."""
     live = LiveLeague(spark, sources, root)
     live.run(map_docs_path, with_reports=False)
-    return live.facts.read()
+    return live.read_facts()
 
 
 def stream_weekly_best(spark: SparkSession, sources: str, map_docs_path: str, root: str) -> DataFrame:
@@ -172,7 +203,7 @@ def stream_watermarked_facts(
     )
     live = LiveLeague(spark, sources, root)
     live.run(map_docs_path, with_reports=False, stream=stream)
-    return live.facts.read()
+    return live.read_facts()
 
 
 def stream_match_status(spark: SparkSession, match_details_path: str, root: str) -> DataFrame:
@@ -206,7 +237,8 @@ def stream_landing_monitor(spark: SparkSession, map_docs_path: str, root: str) -
             f"{landings}/batch={batch_id}"
         )
 
-    run_batches(read_stream(spark, map_docs_path, MAP_DOCS), f"{root}/checkpoint", handle)
+    polls = read_stream(spark, map_docs_path, MAP_DOCS).select("esports_match_id", "game_number", "fetched_at")
+    run_batches(polls, f"{root}/checkpoint", handle)
     return hourly_landings(spark.read.schema(LANDINGS).parquet(landings))
 
 

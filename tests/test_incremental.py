@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,7 +38,7 @@ def test_fact_store_merges_batches_in_any_order_with_replays(spark):
     batches = t.map_docs.randomSplit([1.0, 1.0, 1.0, 1.0], seed=7)
     store = incremental.HeroFactStore(spark, scratch())
     for i in [2, 0, 3, 2, 1, 0]:
-        store.merge(batches[i], manifest, players)
+        store.merge(batches[i])
     # A batch of only superseded polls changes nothing.
     latest = t.map_docs.groupBy("esports_match_id", "game_number").agg(
         F.max("fetched_at").alias("m")
@@ -45,8 +46,8 @@ def test_fact_store_merges_batches_in_any_order_with_replays(spark):
     older = t.map_docs.join(latest, ["esports_match_id", "game_number"]).where(
         F.col("fetched_at") < F.col("m")
     ).drop("m")
-    assert store.merge(older, manifest, players) == []
-    assert_same_rows(spark_rows(store.read()), spark_rows(jobs.hero_facts(spark, folder)))
+    assert store.merge(older) == 0
+    assert_same_rows(spark_rows(store.read(manifest, players)), spark_rows(jobs.hero_facts(spark, folder)))
 
 
 def test_fact_store_rewrites_only_the_changed_match_bucket(spark):
@@ -55,8 +56,8 @@ def test_fact_store_rewrites_only_the_changed_match_bucket(spark):
     manifest, players = side_inputs(t)
     root = scratch()
     store = incremental.HeroFactStore(spark, root, buckets=4)
-    store.merge(t.map_docs, manifest, players)
-    facts_dir = f"{root}/facts/table"
+    store.merge(t.map_docs)
+    facts_dir = f"{root}/stats/table"
 
     def stamps():
         return {
@@ -74,11 +75,54 @@ def test_fact_store_rewrites_only_the_changed_match_bucket(spark):
         (F.col("esports_match_id") == one_map.matchID) & (F.col("game_number") == one_map.game)
         & (F.col("fetched_at") == one_map.fetched_at)
     ).limit(1).withColumn("fetched_at", F.col("fetched_at") + F.expr("INTERVAL 1 HOUR"))
-    assert store.merge(newer, manifest, players) == [one_map.tag]
+    assert store.merge(newer) == 1
     after = stamps()
     changed = [p for p in after if after[p] != before.get(p)]
-    assert len(changed) == 1 and f"tag={one_map.tag}" in changed[0]
-    assert_same_rows(spark_rows(store.read()), spark_rows(jobs.hero_facts(spark, folder)))
+    assert len(changed) == 1
+    assert_same_rows(spark_rows(store.read(manifest, players)), spark_rows(jobs.hero_facts(spark, folder)))
+
+
+def test_schedule_and_team_changes_reach_facts_without_new_polls(spark):
+    folder = data_dir("odd")
+    t = LeagueTables(spark, folder)
+    manifest, players = side_inputs(t)
+    store = incremental.HeroFactStore(spark, scratch())
+    store.merge(t.map_docs)
+    weeks = incremental.week_tags(manifest)
+    # Made-up schedules: one week not concluded yet, or moved to another week.
+    pending = manifest.where(F.col("tag") != weeks[0])
+    moved = manifest.withColumn("tag", F.when(F.col("tag") == weeks[0], weeks[1]).otherwise(F.col("tag")))
+    # Made-up transfer: every player of one team now plays for a new one.
+    team = players.where("teamID is not null").agg(F.min("teamID")).first()[0]
+    traded = players.withColumn("teamName", F.when(F.col("teamID") == team, "New Team").otherwise(F.col("teamName")))
+    for schedule, dimension in ((pending, players), (manifest, players), (moved, players), (manifest, traded)):
+        wide = docs.hero_stat_pivot(docs.hero_stat_lines(docs.completed_docs(t.map_docs, schedule)))
+        expected = docs.score_facts(wide, dimension)
+        assert_same_rows(spark_rows(store.read(schedule, dimension)), spark_rows(expected))
+
+
+def test_weekly_tables_survive_a_stop_after_each_write(spark, monkeypatch):
+    folder = data_dir("odd")
+    landing = f"{folder}/map_docs.parquet"
+    expected = spark_rows(jobs.weekly_best_match(spark, folder)), spark_rows(jobs.owner_weekly_points(spark, folder))
+    for name in ("weekly_best", "owner_points", "weeks"):
+        root = scratch()
+        replace = StagedTable.replace
+
+        def stopped(table, df, partitions=None, name=name, replace=replace):
+            if table.root.endswith(name):
+                raise InterruptedError(name)
+            replace(table, df, partitions)
+
+        live = streams.LiveLeague(spark, folder, root)
+        live.facts.merge(LeagueTables(spark, folder).map_docs)
+        monkeypatch.setattr(StagedTable, "replace", stopped)
+        with pytest.raises(InterruptedError):
+            live.refresh()
+        monkeypatch.setattr(StagedTable, "replace", replace)
+        assert_same_rows(spark_rows(streams.stream_weekly_best(spark, folder, landing, root)), expected[0])
+        assert_same_rows(spark_rows(live.owners.read()), expected[1])
+        assert live.refresh() == []
 
 
 def test_status_store_keeps_the_latest_poll(spark):
@@ -200,16 +244,18 @@ def test_watermarked_stream_drops_polls_behind_the_watermark(spark):
     ]
     late_map = maps[0]
     is_late = (F.col("esports_match_id") == late_map[0]) & (F.col("game_number") == late_map[1])
-    landing = f"{scratch()}/landing"
+    landing, root = f"{scratch()}/landing", scratch()
     t.map_docs.where(~is_late).write.parquet(landing, mode="append")
+    streams.stream_watermarked_facts(spark, folder, landing, root, delay="6 hours")
     # A re-delivered poll lands in between, so the late polls meet a watermark
     # set by an earlier micro-batch.
     t.map_docs.where(~is_late).limit(1).write.parquet(landing, mode="append")
+    streams.stream_watermarked_facts(spark, folder, landing, root, delay="6 hours")
     # The map's polls, moved far behind every landing seen so far, arrive last.
     t.map_docs.where(is_late).withColumn(
         "fetched_at", F.col("fetched_at") - F.expr("INTERVAL 400 DAYS")
     ).write.parquet(landing, mode="append")
-    facts = streams.stream_watermarked_facts(spark, folder, landing, scratch(), delay="6 hours")
+    facts = streams.stream_watermarked_facts(spark, folder, landing, root, delay="6 hours")
     keys = {(r.matchID, r.game) for r in facts.select("matchID", "game").distinct().collect()}
     expected = {
         (r.matchID, r.game) for r in jobs.hero_facts(spark, folder).select("matchID", "game").distinct().collect()
