@@ -21,6 +21,7 @@ from fantasy_spark.operators import schedule as sched
 from fantasy_spark.operators import scoring as score
 from fantasy_spark.plans import incremental, ratings, refresh
 from fantasy_spark.plans.storage import run_dir, shared_dir
+from fantasy_spark.sources import files
 from fantasy_spark.sources.tables import LeagueTables
 from fantasy_spark.streaming import streams
 
@@ -84,7 +85,10 @@ def completed_games(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def match_schedule(spark: SparkSession, folder: str) -> DataFrame:
-    return _schedule(_tables(spark, folder))
+    """Stores the schedule as a table in a new folder of this run and reads it."""
+    path = f"{run_dir(spark, 'schedule')}/match_schedule"
+    _schedule(_tables(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def played_matches(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,6 +179,15 @@ def season_play_share(spark: SparkSession, folder: str) -> DataFrame:
 # Reports.
 
 
+def _written(report: DataFrame, name: str) -> DataFrame:
+    """Writes a report as CSV to a new folder of this run; returns its rows, computed once."""
+    spark = report.sparkSession
+    path = f"{run_dir(spark, 'reports')}/{name}"
+    rows = report.checkpoint()
+    files.write_report(rows, path)
+    return rows
+
+
 def season_scores(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return rep.season_scores(t.season_feed, t.draft_picks)
@@ -182,22 +195,22 @@ def season_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_fantasy_report(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return rep.weekly_fantasy_report(_facts(t), _schedule(t), t.season_feed, t.rosters)
+    return _written(rep.weekly_fantasy_report(_facts(t), _schedule(t), t.season_feed, t.rosters), "weekly_fantasy_report")
 
 
 def season_fantasy_report(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return rep.season_fantasy_report(_facts(t), t.season_feed, t.rosters)
+    return _written(rep.season_fantasy_report(_facts(t), t.season_feed, t.rosters), "season_fantasy_report")
 
 
 def hero_detail_report(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return rep.hero_detail_report(_facts(t), _schedule(t), t.season_feed, t.rosters)
+    return _written(rep.hero_detail_report(_facts(t), _schedule(t), t.season_feed, t.rosters), "hero_detail_report")
 
 
 def season_summary_report(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return rep.season_summary_report(t.season_feed, _facts(t), t.rosters)
+    return _written(rep.season_summary_report(t.season_feed, _facts(t), t.rosters), "season_summary_report")
 
 
 # Data quality.

@@ -10,6 +10,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fantasy_spark import jobs
 from fantasy_spark.operators import documents as docs
@@ -148,3 +149,21 @@ def test_facts_need_one_exchange_of_documents(spark):
     text = plan_text(facts)
     # The documents are hashed by map once; the pivot reuses that partitioning.
     assert text.count("hashpartitioning(esports_match_id") == 1
+
+
+def test_reports_keep_line_breaks_and_quotes(spark, tmp_path):
+    # Made-up texts that would break a line-by-line reader.
+    texts = [(1, 'two\nlines, one "quote"'), (2, " spaced "), (3, None)]
+    report = spark.createDataFrame(texts, "id long, note string")
+    files.write_report(report, f"{tmp_path}/report")
+    back = files.read_report(spark, f"{tmp_path}/report", report.schema)
+    assert sorted(tuple(r) for r in back.collect()) == texts
+
+
+def test_a_malformed_landed_file_stops_the_read(spark, tmp_path):
+    # The second file is cut off on purpose.
+    (tmp_path / "good.json").write_text('{"data": [{"id": 1}]}')
+    (tmp_path / "cut.json").write_text('{"data": [{"id": 2')
+    record = T.StructType([T.StructField("id", T.LongType())])
+    with pytest.raises(Exception, match="(?i)malformed"):
+        files.read_feed(spark, str(tmp_path), record, "data").collect()

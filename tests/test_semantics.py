@@ -89,8 +89,8 @@ def league(spark):
             (101, "ann", None, "ALP", 1, 600.0, 1.0, 10.0, 5.0, 0.0, 2000.0, 1.0),
             (102, "BOB", "tank", "BET", 2, 0.0, None, None, None, None, None, None),
         ],
-        draft_picks=[("ANN", "Owl"), ("BOB ", "Owl")],
-        rosters=[("ann", "Owl"), ("ann", "Owl"), ("bo", "Fox"), ("CY", "Fox")],
+        draft_picks=[("ANN", "Ram"), ("BOB ", "Ram")],
+        rosters=[("ann", "Ram"), ("ann", "Ram"), ("bo", "Fox"), ("CY", "Fox")],
     )
 
 
@@ -152,7 +152,7 @@ def test_reports_drop_unknown_teams_and_fill_free_agents(spark, league):
     ann = [r for r in weekly if r.name == "ANN"]
     # Two identical roster lines repeat the row; a missing role is a free agent's.
     assert len(ann) == 2 and {(r.role, r.player, r.fantasyTeam) for r in ann} == {
-        ("FreeAgent", "ANN", "Owl")
+        ("FreeAgent", "ANN", "Ram")
     }
     bob = [r for r in weekly if r.name == "BOB"]
     # "bo" misses a letter, so BOB is unowned.
@@ -163,7 +163,7 @@ def test_reports_drop_unknown_teams_and_fill_free_agents(spark, league):
 
 def test_season_scores_match_the_draft_as_written(spark, league):
     got = {r.name: r["Fantasy Team"] for r in jobs.season_scores(spark, league).collect()}
-    assert got == {"ANN": "Owl", "BOB": "FreeAgent"}
+    assert got == {"ANN": "Ram", "BOB": "FreeAgent"}
     bob = [r for r in jobs.season_scores(spark, league).collect() if r.name == "BOB"][0]
     assert bob.points10m is None and bob.role == "tank"
 
@@ -220,7 +220,7 @@ def test_best_match_and_main_hero_ties_stay_within_player_week(spark):
 
 def test_available_players_are_one_owner_and_free_agents(spark, league):
     scored = jobs.season_scores(spark, league)
-    assert rows(rep.available_players(scored, "Owl"), "name") == [("ANN",), ("BOB",)]
+    assert rows(rep.available_players(scored, "Ram"), "name") == [("ANN",), ("BOB",)]
     assert rows(rep.available_players(scored, "Nobody"), "name") == [("BOB",)]
 
 
