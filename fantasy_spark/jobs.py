@@ -10,6 +10,7 @@ lazy unless the job's purpose is to write something.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fantasy_spark.operators import documents as docs
 from fantasy_spark.operators import league
@@ -193,6 +194,13 @@ def season_scores(spark: SparkSession, folder: str) -> DataFrame:
     return rep.season_scores(t.season_feed, t.draft_picks)
 
 
+def available_players(spark: SparkSession, folder: str, owner: str | None = None) -> DataFrame:
+    """One owner's drafted players and all free agents; by default those of the first owner by name."""
+    t = _tables(spark, folder)
+    owner = owner or t.draft_picks.agg(F.min("fantasy_team")).first()[0]
+    return rep.available_players(rep.season_scores(t.season_feed, t.draft_picks), owner)
+
+
 def weekly_fantasy_report(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return _written(rep.weekly_fantasy_report(_facts(t), _schedule(t), t.season_feed, t.rosters), "weekly_fantasy_report")
