@@ -1,50 +1,80 @@
 """Elo strength ratings of pro teams, updated match by match in schedule order.
 
 A sequential fold over all matches would put the whole schedule through one
-task.  Instead the fold runs in rounds: a match is ready when it is the
-earliest unprocessed match of both its teams.  Ready matches share no team, and
-every earlier match of either team is already processed, so applying all ready
-matches at once gives exactly the ratings the sequential fold gives.  Each
-round is a few joins and aggregates over the remaining matches; the round
-count is the length of the longest chain of matches linked by shared teams
-(about the number of matches a team plays), not the number of matches.
-Each round's ratings and remaining matches are written as small tables in the
-shared folder, so the plan does not grow with the rounds, the small sides are
-broadcast by their measured size, and a lost executor recomputes one round at
-most.
+task.  Instead the fold runs in rounds.  Each team's matches are numbered once.
+A match is ready when it is the next one of both its teams; ready matches share
+no team, so applying all of them at once gives exactly the ratings of the
+sequential fold.  The number of rounds is the length of the longest chain of
+matches linked by shared teams (about the number of matches a team plays), not
+the number of matches.
+
+A round reads the ratings once, so several rounds form one plan.  Only every
+``ROUNDS_PER_WRITE`` rounds the ratings, one row per team, are written to the
+shared folder; this bounds the plan and what a lost executor recomputes.  The
+match table is sorted by match number, and each plan reads only the numbers it
+can reach.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fantasy_spark.operators.league import decided_results
 
 START_RATING = 1500.0
 K_FACTOR = 32.0
+ROUNDS_PER_WRITE = 4
+
 
+def numbered_sides(results: DataFrame, schedule: DataFrame) -> DataFrame:
+    """One row per team of each decided match, with the match's number ``n``
+    among the team's matches by start time (unknown last), then id.
 
-def schedule_order(results: DataFrame, schedule: DataFrame) -> DataFrame:
-    """Decided results with an ordering key: start time (unknown last), then id."""
-    starts = schedule.select("id", "startDate")
-    # A match listing one team on both sides carries no rating information.
-    return decided_results(results).where(F.col("team1_id") != F.col("team2_id")).join(starts, "id").select(
+    ``score`` is 1, 0.5 or 0 for the first team, ``sides`` the number of
+    different teams in the match.
+    """
+    first, second = F.col("team1_id"), F.col("team2_id")
+    matches = decided_results(results).join(schedule.select("id", "startDate"), "id").select(
+        "id",
+        "startDate",
+        F.when(F.col("score1") > F.col("score2"), 1.0)
+        .when(F.col("score1") < F.col("score2"), 0.0)
+        .otherwise(0.5)
+        .alias("score"),
+        F.when(first == second, 1).otherwise(2).alias("sides"),
+        "team1_id",
+        F.explode(F.array_distinct(F.array(first, second))).alias("team_id"),
+    )
+    order = Window.partitionBy("team_id").orderBy(F.col("startDate").asc_nulls_last(), "id")
+    return matches.select(
         "id",
-        F.struct(
-            F.col("startDate").isNull().alias("unknown"), F.col("startDate"), F.col("id")
-        ).alias("ord"),
-        F.col("team1_id").alias("a"),
-        F.col("team2_id").alias("b"),
-        F.col("score1").alias("sa"),
-        F.col("score2").alias("sb"),
+        "score",
+        "sides",
+        "team_id",
+        (F.col("team_id") == F.col("team1_id")).alias("first"),
+        F.row_number().over(order).cast("long").alias("n"),
     )
 
 
-def _stored(df: DataFrame, path: str) -> DataFrame:
-    """Writes a round's small table and reads it back, cutting the lineage."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def play_round(ratings: DataFrame, sides: DataFrame, k: float) -> DataFrame:
+    """The ratings after every match that is the next one of all its teams."""
+    upcoming = ratings.withColumn("n", F.col("matches") + 1).join(sides, ["team_id", "n"], "left")
+    # A team without a next match forms a group of its own.
+    match = Window.partitionBy("id", F.when(F.col("id").isNull(), F.col("team_id")))
+    first = F.max(F.when(F.col("first"), F.col("rating"))).over(match)
+    second = F.max(F.when(~F.col("first"), F.col("rating"))).over(match)
+    expected = F.lit(1.0) / (F.lit(1.0) + F.pow(F.lit(10.0), (second - first) / F.lit(400.0)))
+    gain = F.lit(k) * (F.col("score") - expected)
+    ready = F.count("id").over(match) == F.col("sides")
+    # A team that meets itself gains what it loses.
+    change = F.when(F.col("sides") == 1, 0.0).when(F.col("first"), gain).otherwise(-gain)
+    return upcoming.select(
+        "team_id",
+        F.when(ready, F.col("rating") + change).otherwise(F.col("rating")).alias("rating"),
+        F.when(ready, F.col("n")).otherwise(F.col("matches")).alias("matches"),
+        "total",
+    )
 
 
 def team_elo_ratings(
@@ -56,54 +86,22 @@ def team_elo_ratings(
     k: float = K_FACTOR,
 ) -> DataFrame:
     """``team_id, rating, matches`` after every decided match, in schedule
-    order; each round's tables are written under ``root``."""
-    remaining = _stored(schedule_order(results, schedule), f"{root}/remaining-0")
-    teams = remaining.select(F.col("a").alias("team_id")).union(
-        remaining.select(F.col("b").alias("team_id"))
-    ).distinct()
-    ratings = _stored(
-        teams.select(
-            "team_id", F.lit(start).alias("rating"), F.lit(0).cast("long").alias("matches")
-        ),
-        f"{root}/ratings-0",
-    )
-    expected_a = F.lit(1.0) / (
-        F.lit(1.0) + F.pow(F.lit(10.0), (F.col("rb") - F.col("ra")) / F.lit(400.0))
-    )
-    score_a = (
-        F.when(F.col("sa") > F.col("sb"), 1.0).when(F.col("sa") < F.col("sb"), 0.0).otherwise(0.5)
+    order; the matches and the ratings are written under ``root``."""
+    numbered_sides(results, schedule).sort("n").write.parquet(f"{root}/sides")
+    sides = spark.read.parquet(f"{root}/sides")
+    ratings = sides.groupBy("team_id").agg(F.count(F.lit(1)).alias("total")).select(
+        "team_id", F.lit(start).alias("rating"), F.lit(0).cast("long").alias("matches"), "total"
     )
-    delta = F.lit(k) * (score_a - expected_a)
-    n = 0
-    while not remaining.isEmpty():
-        n += 1
-        sides = remaining.select(F.col("a").alias("team"), "ord").union(
-            remaining.select(F.col("b").alias("team"), "ord")
-        )
-        nxt = sides.groupBy("team").agg(F.min("ord").alias("nxt"))
-        moved = _stored(
-            remaining.join(nxt.withColumnsRenamed({"team": "a", "nxt": "na"}), "a")
-            .join(nxt.withColumnsRenamed({"team": "b", "nxt": "nb"}), "b")
-            .where((F.col("ord") == F.col("na")) & (F.col("ord") == F.col("nb")))
-            .join(ratings.select(F.col("team_id").alias("a"), F.col("rating").alias("ra")), "a")
-            .join(ratings.select(F.col("team_id").alias("b"), F.col("rating").alias("rb")), "b")
-            .select("id", "a", "b", (F.col("ra") + delta).alias("na"), (F.col("rb") - delta).alias("nb")),
-            f"{root}/moved-{n}",
-        )
-        updates = moved.select(F.col("a").alias("team_id"), F.col("na").alias("new")).union(
-            moved.select(F.col("b").alias("team_id"), F.col("nb").alias("new"))
-        )
-        ratings = _stored(
-            ratings.join(updates, "team_id", "left").select(
-                "team_id",
-                F.coalesce("new", "rating").alias("rating"),
-                (F.col("matches") + F.when(F.col("new").isNotNull(), 1).otherwise(0)).alias(
-                    "matches"
-                ),
-            ),
-            f"{root}/ratings-{n}",
-        )
-        remaining = _stored(
-            remaining.join(moved.select("id"), "id", "left_anti"), f"{root}/remaining-{n}"
-        )
-    return ratings
+    written = 0
+    while True:
+        ratings.write.parquet(f"{root}/ratings-{written}")
+        ratings = spark.read.parquet(f"{root}/ratings-{written}")
+        waiting = ratings.where(F.col("matches") < F.col("total")).agg(
+            F.min("matches").alias("low"), F.max("matches").alias("high")
+        ).first()
+        if waiting.low is None:
+            return ratings.drop("total")
+        reachable = sides.where(F.col("n").between(waiting.low + 1, waiting.high + ROUNDS_PER_WRITE))
+        for _ in range(ROUNDS_PER_WRITE):
+            ratings = play_round(ratings, reachable, k)
+        written += 1

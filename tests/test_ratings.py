@@ -2,25 +2,32 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from fantasy_spark import jobs
 from fantasy_spark.operators import league
 from fantasy_spark.operators import schedule as sched
+from fantasy_spark.plans import ratings
 from fantasy_spark.sources.tables import LeagueTables
 from tests.conftest import data_dir
 
 
 def sequential_elo(matches):
     """The plain fold: every match in order updates both teams."""
-    ratings, played = {}, {}
+    strength, played = {}, {}
     for _, _, a, b, sa, sb in sorted(matches, key=lambda m: (m[1] is None, m[1] or 0, m[0])):
-        ra, rb = ratings.get(a, 1500.0), ratings.get(b, 1500.0)
+        ra, rb = strength.get(a, 1500.0), strength.get(b, 1500.0)
         ea = 1.0 / (1.0 + 10.0 ** ((rb - ra) / 400.0))
         s = 1.0 if sa > sb else 0.0 if sa < sb else 0.5
-        ratings[a], ratings[b] = ra + 32.0 * (s - ea), rb - 32.0 * (s - ea)
-        played[a], played[b] = played.get(a, 0) + 1, played.get(b, 0) + 1
-    return {t: (ratings[t], played[t]) for t in ratings}
+        if a != b:
+            strength[a], strength[b] = ra + 32.0 * (s - ea), rb - 32.0 * (s - ea)
+        else:
+            strength[a] = ra
+        for team in {a, b}:
+            played[team] = played.get(team, 0) + 1
+    return {t: (strength[t], played[t]) for t in strength}
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -34,7 +41,6 @@ def test_rounds_equal_the_sequential_fold(spark, folder):
     matches = [
         (r.id, r.startDate, r.team1_id, r.team2_id, r.score1, r.score2)
         for r in decided.collect()
-        if r.team1_id != r.team2_id
     ]
     expected = sequential_elo(matches)
     got = {r.team_id: (r.rating, r.matches) for r in jobs.team_elo_ratings(spark, path).collect()}
@@ -42,3 +48,19 @@ def test_rounds_equal_the_sequential_fold(spark, folder):
     for team, (rating, played) in expected.items():
         assert got[team][1] == played
         assert got[team][0] == pytest.approx(rating, rel=1e-12)
+
+
+def test_a_chain_longer_than_one_plan_and_a_team_that_meets_itself(spark, tmp_path):
+    # Made-up results: three teams in turn, one match without a start, one team against itself.
+    rng = random.Random(5)
+    matches = [(i, 1000 + i // 2, *rng.sample([1, 2, 3], 2), rng.randint(0, 3), rng.randint(0, 3)) for i in range(40)]
+    matches += [(40, None, 1, 2, 3, 0), (41, 1005, 2, 2, 1, 2), (42, 1, 9, 9, 2, 0)]
+    rows = spark.createDataFrame(matches, "id long, startDate long, team1_id long, team2_id long, score1 int, score2 int")
+    got = ratings.team_elo_ratings(spark, rows.drop("startDate"), rows.select("id", "startDate"), str(tmp_path / "elo"))
+    expected = sequential_elo(matches)
+    assert {r.team_id: (pytest.approx(r.rating, rel=1e-12), r.matches) for r in got.collect()} == expected
+
+
+def test_no_results_give_no_ratings(spark, tmp_path):
+    rows = spark.createDataFrame([], "id long, startDate long, team1_id long, team2_id long, score1 int, score2 int")
+    assert ratings.team_elo_ratings(spark, rows.drop("startDate"), rows, str(tmp_path / "elo")).count() == 0
