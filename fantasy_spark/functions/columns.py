@@ -81,20 +81,18 @@ def or_free_agent(col: str | Column) -> Column:
     return F.coalesce(F.col(col) if isinstance(col, str) else col, F.lit(FREE_AGENT))
 
 
-def ordered_sum(col: str | Column) -> Column:
-    """The sum of a group's values, added in ascending order.
+def exact_sum(col: str | Column) -> Column:
+    """The sum of a group's values at ten decimal places; 0 without values.
 
     Floating-point sums depend on the order of addition, and match points often
     end on a half at the seventh decimal, so the order could decide how a sum
-    rounds at six places and with it which rows tie.  Adding a group's values
-    in sorted order gives the same sum under any partitioning.  Use it only for
-    groups bounded by the game's structure (a player's maps in a match or a
-    week, a roster's players), as the group's values are gathered together.
+    rounds at six places and with it which rows tie.  A decimal sum is the same
+    in any order and is combined before the shuffle.
     """
-    values = F.array_sort(F.collect_list(F.col(col) if isinstance(col, str) else col))
-    return F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x)
+    value = F.col(col) if isinstance(col, str) else col
+    return F.coalesce(F.sum(value.cast("decimal(28,10)")).cast("double"), F.lit(0.0))
 
 
-def ordered_sum_sql(col: str) -> str:
+def exact_sum_sql(col: str) -> str:
     """The same sum in DuckDB SQL, for reference statements."""
-    return f"list_reduce(list_sort(list({col})), lambda a, b: a + b)"
+    return f"coalesce(CAST(sum(CAST({col} AS DECIMAL(28,10))) AS DOUBLE), 0)"

@@ -45,6 +45,11 @@ def _facts(t: LeagueTables) -> DataFrame:
     )
 
 
+def _stored_facts(t: LeagueTables) -> DataFrame:
+    """Hero facts written once, for reports that read them several times."""
+    return refresh.store_facts(_facts(t), f"{run_dir(t.spark, 'report_facts')}/hero_facts")
+
+
 def _totals(t: LeagueTables) -> DataFrame:
     return score.match_totals(_facts(t))
 
@@ -203,17 +208,17 @@ def available_players(spark: SparkSession, folder: str, owner: str | None = None
 
 def weekly_fantasy_report(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return _written(rep.weekly_fantasy_report(_facts(t), _schedule(t), t.season_feed, t.rosters), "weekly_fantasy_report")
+    return _written(rep.weekly_fantasy_report(_stored_facts(t), _schedule(t), t.season_feed, t.rosters), "weekly_fantasy_report")
 
 
 def season_fantasy_report(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return _written(rep.season_fantasy_report(_facts(t), t.season_feed, t.rosters), "season_fantasy_report")
+    return _written(rep.season_fantasy_report(_stored_facts(t), t.season_feed, t.rosters), "season_fantasy_report")
 
 
 def hero_detail_report(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return _written(rep.hero_detail_report(_facts(t), _schedule(t), t.season_feed, t.rosters), "hero_detail_report")
+    return _written(rep.hero_detail_report(_stored_facts(t), _schedule(t), t.season_feed, t.rosters), "hero_detail_report")
 
 
 def season_summary_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from fantasy_spark.functions.columns import (
     FREE_AGENT,
+    exact_sum,
+    exact_sum_sql,
     normalize_name,
-    ordered_sum,
-    ordered_sum_sql,
 )
 from fantasy_spark.operators.participation import match_and_map_counts
 from fantasy_spark.operators.ranking import rank_overall, rank_within
@@ -40,17 +40,17 @@ def owner_weekly_points(weekly_best: DataFrame, rosters: DataFrame) -> DataFrame
     (tied best matches all count) and the number of such players."""
     lines = owner_lines(rosters).withColumnRenamed("player", "name")
     per_player = weekly_best.join(lines, "name").groupBy("fantasyTeam", "tag", "name").agg(
-        ordered_sum("points").alias("points")
+        exact_sum("points").alias("points")
     )
     return per_player.groupBy("fantasyTeam", "tag").agg(
-        ordered_sum("points").alias("points"), F.count(F.lit(1)).alias("players")
+        exact_sum("points").alias("points"), F.count(F.lit(1)).alias("players")
     )
 
 
 def owner_standings(owner_weekly: DataFrame) -> DataFrame:
     """Season standings of owners by summed weekly points."""
     season = owner_weekly.groupBy("fantasyTeam").agg(
-        ordered_sum("points").alias("points"), F.count(F.lit(1)).alias("weeks")
+        exact_sum("points").alias("points"), F.count(F.lit(1)).alias("weeks")
     )
     return rank_overall(season, "points").select("fantasyTeam", "points", "weeks", "rank")
 
@@ -274,13 +274,13 @@ OWNER_CTE = (
 owner_pairs AS (SELECT DISTINCT upper(player) AS name, fantasyTeam FROM rosters),
 owner_player_week AS (
   SELECT o.fantasyTeam, b.tag, b.name, """
-    + ordered_sum_sql("b.points")
+    + exact_sum_sql("b.points")
     + """ AS points
   FROM weekly_best b JOIN owner_pairs o ON o.name = b.name GROUP BY o.fantasyTeam, b.tag, b.name
 ),
 owner_weekly AS (
   SELECT fantasyTeam, tag, """
-    + ordered_sum_sql("points")
+    + exact_sum_sql("points")
     + """ AS points, count(*) AS players
   FROM owner_player_week GROUP BY fantasyTeam, tag
 ),
@@ -293,7 +293,7 @@ OWNER_WEEKLY_POINTS_SQL = f"WITH {OWNER_CTE} SELECT * FROM owner_weekly"
 
 OWNER_STANDINGS_SQL = f"""WITH {OWNER_CTE},
 s AS (
-  SELECT fantasyTeam, {ordered_sum_sql("points")} AS points, count(*) AS weeks
+  SELECT fantasyTeam, {exact_sum_sql("points")} AS points, count(*) AS weeks
   FROM owner_weekly GROUP BY fantasyTeam
 )
 SELECT fantasyTeam, points, weeks,

@@ -33,9 +33,10 @@ def rank_overall(df: DataFrame, order_col: str, ranges: int = 16) -> DataFrame:
     six places, is strictly higher (standard competition ranking)."""
     value = comparable_points(order_col)
     shared_dir(df.sparkSession)
-    # The distinct values are stored once: the quantile pass and the ranking
-    # then read them instead of recomputing the input twice.
-    counts = df.groupBy(value.alias("_v")).agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    # The rows are stored once, so that the values ranked are those of the rows
+    # the ranks are joined to.
+    df = df.checkpoint()
+    counts = df.groupBy(value.alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
     cuts = sorted(set(counts.approxQuantile("_v", [i / ranges for i in range(1, ranges)], 0.01)))
     # A value's range is the number of cut points at or below it, so higher
     # values fall in higher ranges.

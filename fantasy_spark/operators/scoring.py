@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fantasy_spark.functions.columns import ordered_sum, ordered_sum_sql
+from fantasy_spark.functions.columns import exact_sum, exact_sum_sql
 from fantasy_spark.operators.documents import HERO_FACTS_CTE
 from fantasy_spark.operators.ranking import rank_within
 
@@ -28,7 +28,7 @@ def known_team_facts(facts: DataFrame) -> DataFrame:
 def match_totals(facts: DataFrame) -> DataFrame:
     """Per ``(name, tag, teamName, matchID)``, the measures summed over maps and heroes."""
     return known_team_facts(facts).groupBy("name", "tag", "teamName", "matchID").agg(
-        *[ordered_sum(m).alias(m) for m in MEASURES]
+        *[exact_sum(m).alias(m) for m in MEASURES]
     )
 
 
@@ -47,7 +47,7 @@ def weekly_best_match(totals: DataFrame) -> DataFrame:
 def hero_week_points(facts: DataFrame) -> DataFrame:
     """Points per player, league week and hero (names compared exactly)."""
     return known_team_facts(facts).groupBy("name", "tag", "hero").agg(
-        ordered_sum("points").alias("points")
+        exact_sum("points").alias("points")
     )
 
 
@@ -61,7 +61,7 @@ def weekly_main_hero(hero_points: DataFrame) -> DataFrame:
 def season_totals(weekly_best: DataFrame) -> DataFrame:
     """Per player, the season sum of weekly best matches (ties all count)."""
     return weekly_best.groupBy("name").agg(
-        *[ordered_sum(m).alias(m) for m in ["points", "eliminations", "damage", "healing"]]
+        *[exact_sum(m).alias(m) for m in ["points", "eliminations", "damage", "healing"]]
     )
 
 
@@ -71,8 +71,8 @@ SCORING_CTE = (
     HERO_FACTS_CTE
     + """,
 match_totals AS (
-  SELECT name, tag, teamName, matchID, {osum_e} AS eliminations, {osum_d} AS damage,
-    {osum_h} AS healing, {osum_p} AS points
+  SELECT name, tag, teamName, matchID, {sum_e} AS eliminations, {sum_d} AS damage,
+    {sum_h} AS healing, {sum_p} AS points
   FROM known GROUP BY name, tag, teamName, matchID
 ),
 weekly_best AS (
@@ -81,7 +81,7 @@ weekly_best AS (
   WHERE round(points, 6) = best
 ),
 hero_week AS (
-  SELECT name, tag, hero, {osum_p} AS points FROM known GROUP BY name, tag, hero
+  SELECT name, tag, hero, {sum_p} AS points FROM known GROUP BY name, tag, hero
 ),
 mains AS (
   SELECT name, tag, hero AS main FROM (
@@ -89,14 +89,14 @@ mains AS (
   WHERE round(points, 6) = best
 ),
 season_totals AS (
-  SELECT name, {osum_p} AS points, {osum_e} AS eliminations, {osum_d} AS damage,
-    {osum_h} AS healing
+  SELECT name, {sum_p} AS points, {sum_e} AS eliminations, {sum_d} AS damage,
+    {sum_h} AS healing
   FROM weekly_best GROUP BY name
 )""".format(
-        osum_e=ordered_sum_sql("eliminations"),
-        osum_d=ordered_sum_sql("damage"),
-        osum_h=ordered_sum_sql("healing"),
-        osum_p=ordered_sum_sql("points"),
+        sum_e=exact_sum_sql("eliminations"),
+        sum_d=exact_sum_sql("damage"),
+        sum_h=exact_sum_sql("healing"),
+        sum_p=exact_sum_sql("points"),
     )
 )
 
