@@ -86,9 +86,9 @@ def test_hand_kept_draft_csv_with_trailing_commas(spark):
     out = tempfile.mkdtemp(prefix="csv-")
     # Made-up draft lines in the hand-kept layout, each ending in a comma.
     with open(f"{out}/draft.csv", "w", newline="") as fh:
-        fh.write("Player,Fantasy Team,\r\nMEKO,Bobble,\r\nNEKO ,Bobble,")
+        fh.write("Player,Fantasy Team,\r\nPIPA,Otters,\r\nTOMO ,Otters,")
     draft = files.read_draft_csv(spark, f"{out}/draft.csv")
-    assert [tuple(r) for r in draft.collect()] == [("MEKO", "Bobble"), ("NEKO ", "Bobble")]
+    assert [tuple(r) for r in draft.collect()] == [("PIPA", "Otters"), ("TOMO ", "Otters")]
 
 
 def test_reports_round_trip_through_csv(spark):
