@@ -260,7 +260,7 @@ def owner_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_gaps(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return quality.feed_gaps(t.map_docs, t.match_feed, t.match_stages, t.player_feed, t.team_feed)
+    return quality.feed_gaps(t.map_doc_players, t.match_feed, t.match_stages, t.player_feed, t.team_feed)
 
 
 # League analytics.
@@ -367,7 +367,7 @@ def report_exports(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.report_exports(spark, folder, run_dir(spark, "report_exports"))
 
 
-# Incremental maintenance.
+# Incremental maintenance.  Given the ``root`` of an earlier run, a job goes on from there.
 
 
 def _players(t: LeagueTables) -> DataFrame:
@@ -392,22 +392,22 @@ def weekly_partition_refresh(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def upsert_hero_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """Merges all landed documents into a new fact store, replays them, and
+def upsert_hero_facts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Merges all landed documents into a fact store, replays them, and
     returns the stored facts."""
     shared_dir(spark)
     t = _tables(spark, folder)
-    store = incremental.HeroFactStore(spark, run_dir(spark, "fact_store"))
+    store = incremental.HeroFactStore(spark, root or run_dir(spark, "fact_store"))
     for _ in range(2):
         store.merge(t.map_docs)
     return store.read(_manifest(t), _players(t))
 
 
-def refresh_match_status(spark: SparkSession, folder: str) -> DataFrame:
-    """Merges all detail polls into a new status store, replays them, and
+def refresh_match_status(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Merges all detail polls into a status store, replays them, and
     returns the stored table."""
     shared_dir(spark)
-    store = incremental.MatchStatusStore(spark, run_dir(spark, "match_status"))
+    store = incremental.MatchStatusStore(spark, root or run_dir(spark, "match_status"))
     details = _tables(spark, folder).match_details
     for _ in range(2):
         store.merge(details)
@@ -417,52 +417,52 @@ def refresh_match_status(spark: SparkSession, folder: str) -> DataFrame:
 # Streaming.
 
 
-def stream_hero_facts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_hero_facts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     shared_dir(spark)
     return streams.stream_hero_facts(
-        spark, folder, f"{folder}/map_docs.parquet", run_dir(spark, "stream_hero_facts")
+        spark, folder, f"{folder}/map_docs.parquet", root or run_dir(spark, "stream_hero_facts")
     )
 
 
-def stream_weekly_best(spark: SparkSession, folder: str) -> DataFrame:
+def stream_weekly_best(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     shared_dir(spark)
     return streams.stream_weekly_best(
-        spark, folder, f"{folder}/map_docs.parquet", run_dir(spark, "stream_weekly_best")
+        spark, folder, f"{folder}/map_docs.parquet", root or run_dir(spark, "stream_weekly_best")
     )
 
 
-def stream_owner_live_points(spark: SparkSession, folder: str) -> DataFrame:
+def stream_owner_live_points(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     shared_dir(spark)
     return streams.stream_owner_live_points(
-        spark, folder, f"{folder}/map_docs.parquet", run_dir(spark, "stream_owner_points")
+        spark, folder, f"{folder}/map_docs.parquet", root or run_dir(spark, "stream_owner_points")
     )
 
 
-def stream_watermarked_facts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_watermarked_facts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     shared_dir(spark)
     return streams.stream_watermarked_facts(
-        spark, folder, f"{folder}/map_docs.parquet", run_dir(spark, "stream_watermarked")
+        spark, folder, f"{folder}/map_docs.parquet", root or run_dir(spark, "stream_watermarked")
     )
 
 
-def stream_match_status(spark: SparkSession, folder: str) -> DataFrame:
+def stream_match_status(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     shared_dir(spark)
     return streams.stream_match_status(
-        spark, f"{folder}/match_details.parquet", run_dir(spark, "stream_match_status")
+        spark, f"{folder}/match_details.parquet", root or run_dir(spark, "stream_match_status")
     )
 
 
-def stream_landing_monitor(spark: SparkSession, folder: str) -> DataFrame:
+def stream_landing_monitor(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     shared_dir(spark)
     return streams.stream_landing_monitor(
-        spark, f"{folder}/map_docs.parquet", run_dir(spark, "stream_landings")
+        spark, f"{folder}/map_docs.parquet", root or run_dir(spark, "stream_landings")
     )
 
 
-def stream_late_map_docs(spark: SparkSession, folder: str) -> DataFrame:
+def stream_late_map_docs(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     shared_dir(spark)
     return streams.stream_late_map_docs(
-        spark, folder, f"{folder}/map_docs.parquet", run_dir(spark, "stream_late")
+        spark, folder, f"{folder}/map_docs.parquet", root or run_dir(spark, "stream_late")
     )
 
 
@@ -487,4 +487,7 @@ def player_style_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def points_forecast(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return profiles.points_forecast(score.weekly_max_points(_totals(t)), t.match_stages)
+    shared_dir(spark)
+    # The forecast reads the points twice: to find the latest week and to average.
+    points = score.weekly_max_points(_totals(t)).checkpoint()
+    return profiles.points_forecast(points, t.match_stages)

@@ -3,7 +3,7 @@
 Role inference and play-style clusters use Spark ML pipelines, which fit with
 distributed passes over the season records (standardisation, logistic
 regression, k-means) and score with a per-row transform; the forecast is a
-window over each player's weekly best points.
+mean over each player's latest weekly best points.
 """
 
 from __future__ import annotations
@@ -81,24 +81,27 @@ def player_style_clusters(season_feed: DataFrame, k: int = 4, seed: int = 7) ->
 
 
 def points_forecast(weekly_max: DataFrame, match_stages: DataFrame, weeks: int = 3) -> DataFrame:
-    """Each player's forecast for the week after their latest week: the mean
-    of their best-match points over their last ``weeks`` weeks with a match.
+    """Each player's best-match points forecast for the league's next week: the
+    mean over the player's last ``weeks`` weeks with a match.
 
-    ``name, last_tag, forecast, weeks_used``.
+    The next week is the first of the calendar after the latest week with
+    points of any player; it is null once the calendar has none left.
+    ``name, tag, last_tag, forecast, weeks_used``.
     """
-    order = Window.partitionBy("name").orderBy("stage", "week")
-    trailing = order.rowsBetween(-(weeks - 1), 0)
-    rows = (
-        weekly_max.join(league_weeks(match_stages), "tag")
-        .withColumn("forecast", F.avg("points").over(trailing))
-        .withColumn("weeks_used", F.count(F.lit(1)).over(trailing))
-        .withColumn(
-            "_latest",
-            F.row_number().over(
-                Window.partitionBy("name").orderBy(F.desc("stage"), F.desc("week"))
-            ),
+    calendar = league_weeks(match_stages)
+    place = F.struct("stage", "week", "tag")
+    played = weekly_max.join(calendar, "tag").select("name", "points", place.alias("at"))
+    latest = played.agg(F.max("at").alias("latest"))
+    upcoming = calendar.select(place.alias("at")).where(F.col("at") > latest.scalar()).agg(F.min("at").getField("tag").alias("tag"))
+    recency = Window.partitionBy("name").orderBy(F.desc("at"))
+    return (
+        played.withColumn("back", F.row_number().over(recency))
+        .where(F.col("back") <= weeks)
+        .groupBy("name")
+        .agg(
+            F.max("at").getField("tag").alias("last_tag"),
+            F.avg("points").alias("forecast"),
+            F.count(F.lit(1)).alias("weeks_used"),
         )
-    )
-    return rows.where(F.col("_latest") == 1).select(
-        "name", F.col("tag").alias("last_tag"), "forecast", "weeks_used"
+        .select("name", upcoming.scalar().alias("tag"), "last_tag", "forecast", "weeks_used")
     )

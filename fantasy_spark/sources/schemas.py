@@ -39,6 +39,25 @@ MAP_DOCS = T.StructType(
     ]
 )
 
+# The player ids of map documents alone: read with this schema, a scan skips heroes and stats.
+MAP_DOC_PLAYERS = T.StructType(
+    [
+        T.StructField(
+            "teams",
+            T.ArrayType(
+                T.StructType(
+                    [
+                        T.StructField(
+                            "players",
+                            T.ArrayType(T.StructType([T.StructField("esports_player_id", T.LongType())])),
+                        )
+                    ]
+                )
+            ),
+        )
+    ]
+)
+
 # One landed poll of one match's detail: map wins per competitor and map states.
 MATCH_DETAILS = T.StructType(
     [

@@ -5,16 +5,17 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from fantasy_spark.sources.schemas import SOURCES
+from fantasy_spark.sources.schemas import MAP_DOC_PLAYERS, SOURCES
 
 
-def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Reads one source table, ``<folder>/<name>.parquet``, with its declared schema.
+def read_source(spark: SparkSession, folder: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """Reads one source table, ``<folder>/<name>.parquet``, with its declared or a narrower schema.
 
     The path may be a single Parquet file or a folder of part files.
     """
-    return spark.read.schema(SOURCES[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spark.read.schema(schema or SOURCES[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 @dataclass
@@ -38,6 +39,11 @@ class LeagueTables:
     def map_docs(self) -> DataFrame:
         return self.table("map_docs")
 
+    @property
+    def map_doc_players(self) -> DataFrame:
+        """The map documents with their player ids alone."""
+        return read_source(self.spark, self.folder, "map_docs", MAP_DOC_PLAYERS)
+
     @property
     def match_details(self) -> DataFrame:
         return self.table("match_details")

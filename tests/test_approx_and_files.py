@@ -167,3 +167,8 @@ def test_a_malformed_landed_file_stops_the_read(spark, tmp_path):
     record = T.StructType([T.StructField("id", T.LongType())])
     with pytest.raises(Exception, match="(?i)malformed"):
         files.read_feed(spark, str(tmp_path), record, "data").collect()
+
+
+def test_feed_gaps_read_no_stats(spark):
+    scans = read_schemas(jobs.feed_gaps(spark, data_dir("sf0.01")))
+    assert "esports_player_id" in scans["map_docs"] and "stats" not in scans["map_docs"]
