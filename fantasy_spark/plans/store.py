@@ -2,12 +2,15 @@
 
 Plain Parquet has no merge, and Spark cannot overwrite a table it is reading
 in the same job.  Each replacement is therefore staged: the new content of the
-affected partitions is written to a staging folder first, the staging folder
-is recorded in a ``pending`` log, the table's partitions are overwritten from
-the staging copy (dynamic partition overwrite, so other partitions are not
-touched), and the staging folder is recorded as ``done``.  A run that stopped
-between the two log entries is redone from its staging copy before anything
-else, so a lost driver or executor never leaves a partition half-replaced.
+affected partitions is written to a staging folder first, the replacement is
+noted in a journal, the table's partitions are overwritten from the staging copy
+(dynamic partition overwrite, so other partitions are not touched), and the
+journal notes it as applied.  A replacement that stopped between the two notes
+is redone from its staging copy before anything else, so a lost driver or
+executor never leaves a partition half-replaced.
+
+Each run keeps one staging folder and one note and writes over them, so neither
+grows with the number of replacements.
 """
 
 from __future__ import annotations
@@ -19,7 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-LOG = T.StructType([T.StructField("staging", T.StringType())])
+JOURNAL = T.StructType(
+    [
+        T.StructField("replacement", T.StringType()),
+        T.StructField("staging", T.StringType()),
+        T.StructField("applied", T.BooleanType()),
+    ]
+)
 
 
 class StagedTable:
@@ -48,6 +57,7 @@ class StagedTable:
         self.partition_by = list(partition_by or [])
         self.key = key
         self.path = f"{self.root}/table"
+        self.run = uuid.uuid4().hex
 
     def _read_or_none(self, path: str, schema: T.StructType) -> DataFrame | None:
         try:
@@ -66,14 +76,9 @@ class StagedTable:
             df = df.where(F.col(self.key).isNotNull())
         return df.select(*self.schema.fieldNames())
 
-    def _log(self, name: str) -> set[str]:
-        df = self._read_or_none(f"{self.root}/{name}", LOG)
-        return set() if df is None else {r.staging for r in df.collect()}
-
-    def _append_log(self, name: str, staging: str) -> None:
-        self.spark.createDataFrame([(staging,)], LOG).coalesce(1).write.mode("append").parquet(
-            f"{self.root}/{name}"
-        )
+    def _note(self, entry: str, replacement: str, staging: str, applied: bool) -> None:
+        row = self.spark.createDataFrame([(replacement, staging, applied)], JOURNAL)
+        row.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/journal/{entry}")
 
     def _apply(self, staging: str) -> None:
         staged = self.spark.read.schema(self.schema).parquet(staging)
@@ -83,19 +88,25 @@ class StagedTable:
                 *self.partition_by
             )
         writer.parquet(self.path)
-        self._append_log("done", staging)
 
     def recover(self) -> None:
-        """Redoes every staged replacement that was logged but not finished."""
-        for staging in sorted(self._log("pending") - self._log("done")):
-            self._apply(staging)
+        """Redoes every staged replacement that was noted but not finished."""
+        journal = self._read_or_none(f"{self.root}/journal/*", JOURNAL)
+        if journal is None:
+            return
+        open_notes = journal.groupBy("replacement", "staging").agg(F.max("applied").alias("applied"))
+        for note in open_notes.where(~F.col("applied")).collect():
+            self._apply(note.staging)
+            # An entry of its own: the stopped run's note stays as it is.
+            self._note(f"redone-{note.replacement}", note.replacement, note.staging, True)
 
     def replace(self, df: DataFrame, partitions: list | None = None) -> None:
         """Replaces the listed partitions (values, or tuples of values for
         several partition columns), and any other partition present in ``df``,
         with ``df``'s rows; an unpartitioned table is replaced whole."""
         self.recover()
-        staging = f"{self.root}/staging/{uuid.uuid4().hex}"
+        replacement = uuid.uuid4().hex
+        staging = f"{self.root}/staging/{self.run}"
         rows = df.select(*self.schema.fieldNames())
         if self.partition_by and partitions:
             markers = self.spark.createDataFrame(
@@ -114,9 +125,10 @@ class StagedTable:
             # One writer per partition where the data is small, several where
             # it is large: adaptive execution sizes the files.
             rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.mode("errorifexists")
+        writer = rows.write.mode("overwrite")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(staging)
-        self._append_log("pending", staging)
+        self._note(self.run, replacement, staging, False)
         self._apply(staging)
+        self._note(self.run, replacement, staging, True)

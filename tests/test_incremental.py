@@ -139,23 +139,41 @@ def test_status_store_keeps_the_latest_poll(spark):
     assert_same_rows(spark_rows(store.read().select("matchID", "games")), spark_rows(expected))
 
 
-def test_staged_replacement_is_redone_after_a_stop(spark):
+def test_staged_replacement_is_redone_after_a_stop(spark, monkeypatch):
     schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("p", T.StringType())])
     root = scratch()
     table = StagedTable(spark, root, schema, "p", key="k")
     table.replace(spark.createDataFrame([(1, "a"), (2, "b")], schema))
     # Stage a replacement of partition "a" and stop before applying it.
-    staging = f"{root}/staging/stopped"
-    spark.createDataFrame([(3, "a")], schema).write.partitionBy("p").parquet(staging)
-    table._append_log("pending", staging)
+    def stopped(self, staging):
+        raise InterruptedError(staging)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StagedTable, "_apply", stopped)
+        table.replace(spark.createDataFrame([(3, "a")], schema))
     reopened = StagedTable(spark, root, schema, "p", key="k")
     reopened.recover()
     assert sorted(tuple(r) for r in reopened.read().collect()) == [(2, "b"), (3, "a")]
+    # Redone once only: a later replacement is not undone by the old staging copy.
+    reopened.replace(spark.createDataFrame([(4, "a")], schema))
+    StagedTable(spark, root, schema, "p", key="k").recover()
+    assert sorted(tuple(r) for r in reopened.read().collect()) == [(2, "b"), (4, "a")]
+    reopened.replace(spark.createDataFrame([(3, "a")], schema))
     # Emptying a partition leaves a marker that reads as no rows.
     reopened.replace(spark.createDataFrame([], schema), ["b"])
     assert sorted(tuple(r) for r in reopened.read().collect()) == [(3, "a")]
 
 
+def test_journal_and_staging_do_not_grow_with_replacements(spark):
+    schema = T.StructType([T.StructField("k", T.LongType())])
+    root = scratch()
+    table = StagedTable(spark, root, schema)
+    for k in range(6):
+        table.replace(spark.createDataFrame([(k,)], schema))
+    assert [r.k for r in table.read().collect()] == [5]
+    assert len(os.listdir(f"{root}/journal")) == len(os.listdir(f"{root}/staging")) == 1
+
+
 def test_weekly_partition_refresh_rewrites_only_touched_weeks(spark):
     folder = data_dir("odd")
     t = LeagueTables(spark, folder)
