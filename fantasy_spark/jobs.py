@@ -47,7 +47,9 @@ def _facts(t: LeagueTables) -> DataFrame:
 
 def _stored_facts(t: LeagueTables) -> DataFrame:
     """Hero facts written once, for reports that read them several times."""
-    return refresh.store_facts(_facts(t), f"{run_dir(t.spark, 'report_facts')}/hero_facts")
+    path = f"{run_dir(t.spark, 'report_facts')}/hero_facts"
+    _facts(t).write.parquet(path)
+    return t.spark.read.parquet(path)
 
 
 def _totals(t: LeagueTables) -> DataFrame:
