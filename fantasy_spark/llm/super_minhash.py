@@ -31,7 +31,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.n
     """
     terms, first = words(data, offsets, NOT_SPACE)
     total = np.zeros(len(terms), np.uint64)
-    for place in range(size):
+    for place in range(min(size, len(terms))):
         total[: len(terms) - place] *= _BASE
         total[: len(terms) - place] += terms[place:]
     total = mix(total)

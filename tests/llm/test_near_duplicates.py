@@ -68,6 +68,11 @@ def test_one_row_of_each_group_stays(spark):
     assert near.drop_near_duplicates(frame(spark, [])).count() == 0
 
 
+def test_a_short_text_alone_in_its_table(spark):
+    (row,) = near.find_groups(frame(spark, [(7, "only three words")])).collect()
+    assert (row["n_shingles"], row["component_id"], row["kept"]) == (1, 7, True)
+
+
 def test_signatures_agree_as_often_as_sets_overlap():
     draw = np.random.default_rng(1)
     for shared, own in ((80, 10), (300, 300), (5, 5)):
