@@ -1,11 +1,15 @@
 """Document fingerprints by consistent weighted sampling.
 
-A text is a set of words, each weighted by how often it occurs.  For every sample,
-each word draws two gamma variates and a uniform one from a hash of the word, so it
-draws the same in every text, and they turn its weight into a level and a rank.
-The word with the lowest rank is the sample, together with its level.  Two texts
-have the same sample with a chance equal to their generalised Jaccard similarity:
-the sum over all words of the lower weight, divided by that of the higher one.
+A text is a set of words, each weighted by how often it occurs, so its members are
+the first, second and further occurrences of each word.  Every member ranks the
+samples of a fingerprint in a random order of its own, which is the same in every
+text, and a sample keeps the member that ranks it lowest, with a random fraction to
+break ties.  Two texts have the same sample with a chance equal to their generalised
+Jaccard similarity: the sum over all words of the lower weight, divided by that of
+the higher one.
+
+Ranks are dealt in rounds, and a text needs the fewer of them the more words it has,
+since later rounds only fill samples that are still empty.
 
 Everything is a built-in Spark function.  Texts are dealt out by their key once;
 the counts of their words and the lowest ranks then need no further shuffle.
@@ -16,34 +20,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLES = 24
-#: Bits that name a sampled word and its level.
+#: Samples of a fingerprint, a power of two.
+SAMPLES = 128
+#: Ranks that a text deals at least, unless each member has ranked all samples: a sample stays empty once in 10^11 times.
+RANKS = 25 * SAMPLES
+#: Bits that name a sampled member.
 NAME_BITS = 31
 #: Texts that one task counts the words of, at least; more partitions are used for more texts.
 TEXTS_PER_TASK = 2500
 
 
-def _uniform(bits: Column, shift: int, width: int) -> Column:
-    """``width`` bits of a hash as a number between 0 and 1."""
-    return (F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit((1 << width) - 1)) + 0.5) / float(1 << width)
+def _sample(member: str, turn: str) -> Column:
+    """The sample that a member ranks at place ``turn``: a keyed bijection of 0 to ``SAMPLES`` - 1."""
+    last = F.lit(SAMPLES - 1)
+    key = [F.shiftrightunsigned(member, shift).bitwiseAND(last) for shift in (0, 8, 16, 24)]
+    place = (F.col(turn) * key[0].bitwiseOR(F.lit(1)) + key[1]).bitwiseAND(last)
+    place = place.bitwiseXOR(F.shiftrightunsigned(place, 4))
+    return (place * key[2].bitwiseOR(F.lit(1)) + key[3]).bitwiseAND(last).cast("int")
 
 
-def _ranked(sample: int) -> Column:
-    """A long whose high bits order the words of a text and whose low bits name word and level.
+def _names(found: str) -> Column:
+    """The names in ``found(sample, rank)``, in order of the samples; 0 for an empty one."""
 
-    With gamma variates ``r`` and ``c`` and a uniform ``b``, the level of weight ``w``
-    is ``t = floor(log(w) / r + b)`` and the rank is ``c / exp(r * (t - b + 1))``; its
-    logarithm lies between -100 and 10 and is kept to 24 binary places.
-    """
-    one, two = F.xxhash64("term", F.lit(2 * sample)), F.xxhash64("term", F.lit(2 * sample + 1))
-    r = -F.log(_uniform(one, 0, 32) * _uniform(one, 32, 32))
-    log_c = F.log(-F.log(_uniform(two, 0, 22) * _uniform(two, 22, 21)))
-    b = _uniform(two, 43, 21)
-    level = F.floor(F.col("log_weight") / r + b)
-    rank = log_c - r * (level - b + 1)
-    name = F.xxhash64("term", level).bitwiseAND(F.lit((1 << NAME_BITS) - 1))
-    high = (F.greatest(rank + 128, F.lit(0.0)) * float(1 << 24)).cast("long")
-    return F.shiftleft(high, NAME_BITS).bitwiseOR(name)
+    def name(entry: Column) -> Column:
+        return entry["rank"].bitwiseAND(F.lit((1 << NAME_BITS) - 1)).cast("int")
+
+    def search(sample: Column) -> Column:
+        return F.coalesce(name(F.get(F.filter(found, lambda entry: entry["sample"] == sample), 0)), F.lit(0))
+
+    every = F.transform(F.sequence(F.lit(0), F.lit(SAMPLES - 1)), search)
+    return F.when(F.size(found) == SAMPLES, F.transform(F.sort_array(found), name)).otherwise(every)
 
 
 def fingerprints(texts: DataFrame, keys: list[str], partitions: int | None = None) -> DataFrame:
@@ -58,11 +64,15 @@ def fingerprints(texts: DataFrame, keys: list[str], partitions: int | None = Non
     if partitions:
         dealt = dealt.repartition(partitions, *keys)
     chunks = F.split(F.translate(F.coalesce("text", F.lit("")), "\n\r\t", "   "), " ")
-    terms = dealt.select(*keys, F.explode(chunks).alias("word")).select(*keys, F.xxhash64("word").alias("term"))
-    weights = terms.groupBy(*keys, "term").count().select(*keys, "term", F.log("count").alias("log_weight"))
-    lowest = weights.groupBy(*keys).agg(*(F.min(_ranked(s)).alias(f"s{s}") for s in range(SAMPLES)))
-    names = (F.col(f"s{s}").bitwiseAND(F.lit((1 << NAME_BITS) - 1)) for s in range(SAMPLES))
-    return lowest.select(*keys, F.array(*names).alias("samples"))
+    rounds = F.least(F.lit(SAMPLES), F.ceil(F.lit(float(RANKS)) / F.size("words")).cast("int")).alias("rounds")
+    terms = dealt.select(*keys, chunks.alias("words")).select(*keys, rounds, F.explode("words").alias("word"))
+    weights = terms.groupBy(*keys, F.xxhash64("word").alias("term")).agg(F.count("*").alias("weight"), F.max("rounds").alias("rounds"))
+    members = weights.select(*keys, "term", "rounds", F.explode(F.sequence(F.lit(1), F.col("weight").cast("int"))).alias("level"))
+    members = members.select(*keys, F.xxhash64("term", "level").alias("member"), F.explode(F.sequence(F.lit(0), F.col("rounds") - 1)).alias("turn"))
+    rank = F.shiftleft(F.col("turn").cast("long"), 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64("member", "turn"), 8))
+    lowest = members.groupBy(*keys, _sample("member", "turn").alias("sample")).agg(F.min(rank).alias("rank"))
+    found = lowest.groupBy(*keys).agg(F.collect_list(F.struct("sample", "rank")).alias("found"))
+    return found.select(*keys, _names("found").alias("samples"))
 
 
 def as_text(samples: str) -> Column:

@@ -29,7 +29,7 @@ def test_likeness_estimates_generalised_jaccard_similarity(spark):
     sides = [found.filter(F.col("doc_id") % 2 == s).select((F.col("doc_id") - s).alias("k"), F.col("samples").alias(f"s{s}")) for s in (0, 1)]
     near = {r["k"] // 2: r["near"] for r in sides[0].join(sides[1], "k").select("k", fp.likeness("s0", "s1").alias("near")).collect()}
     gaps = np.array([near[k] - exact(*pair) for k, pair in enumerate(pairs)])
-    assert abs(gaps.mean()) < 0.02 and gaps.std() < 0.12
+    assert abs(gaps.mean()) < 0.02 and gaps.std() < 0.05
 
 
 def test_odd_texts(spark):
@@ -40,6 +40,14 @@ def test_odd_texts(spark):
     assert fp.fingerprints(frame(spark, []), ["doc_id"], 2).count() == 0
 
 
+def test_empty_samples_keep_their_place(spark, monkeypatch):
+    text = " ".join(f"w{k}" for k in range(200))
+    full = fp.fingerprints(frame(spark, [(1, text)]), ["doc_id"], 2).first()["samples"]
+    monkeypatch.setattr(fp, "RANKS", 200)
+    part = fp.fingerprints(frame(spark, [(1, text)]), ["doc_id"], 2).first()["samples"]
+    assert len(part) == fp.SAMPLES and 0 in part and all(p in (0, f) for p, f in zip(part, full, strict=True))
+
+
 def test_no_python_runs_on_the_executors(spark):
     plan = fp.fingerprints(frame(spark, ODD), ["doc_id"], 2)._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
