@@ -27,9 +27,9 @@ from fantasy_spark.llm.min_cut import min_cut_labels
 #: Pages that the block classifier is fitted on.
 SAMPLE_PAGES = 1000
 #: Log odds of a block inside an element with a clear role.
-ROLE_ODDS = 8.0
-#: Bounds of what a block's shape may add to them.
-SHAPE_ODDS = 2.0
+ROLE_ODDS = 3.0
+#: Bounds of a block's log odds by its shape, which can outweigh its element's role.
+SHAPE_ODDS = 4.5
 NEXT_BLOCK = 0.5
 SAME_PARENT = 1.0
 
@@ -73,11 +73,17 @@ class Block:
 
 
 def _role(name: str, attributes: str, outer: int) -> int:
-    """1 inside content, -1 inside page furniture, else 0; furniture holds for all that it contains."""
-    if outer < 0:
-        return -1
+    """1 inside content, -1 inside an element with a furniture word, -2 inside a furniture element, else 0.
+
+    A furniture element holds for all that it contains.  A word does not: it says
+    nothing on the whole page's element, and content elements below it count as content.
+    """
+    if outer < -1 or name in ("html", "body"):
+        return outer
     names = {w for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z0-9]+", (m[1] or m[2] or m[3] or "").lower())}
-    if name in _BOILERPLATE or names & _FURNITURE or (not outer and (name == "header" or "header" in names)):
+    if name in _BOILERPLATE:
+        return -2
+    if names & _FURNITURE or (not outer and (name == "header" or "header" in names)):
         return -1
     return 1 if name in _CONTENT else outer
 
@@ -93,9 +99,9 @@ def blocks(page: str) -> list[Block]:
         nonlocal link_chars
         text = " ".join("".join(runs).split())
         if text:
-            name, parent = next((n, p) for n, p, _ in reversed(stack) if n != "span")
+            name = next(n for n, _, _ in reversed(stack) if n != "span")
             heading = len(name) == 2 and name[0] == "h" and name[1].isdigit()
-            found.append(Block(text, min(link_chars, len(text)), parent, stack[-1][2], heading))
+            found.append(Block(text, min(link_chars, len(text)), stack[-1][1], max(stack[-1][2], -1), heading))
         runs.clear()
         link_chars = 0
 
@@ -128,9 +134,10 @@ def blocks(page: str) -> list[Block]:
             role = _role(name, token[4], stack[-1][2])
             if role != stack[-1][2]:
                 close()
-            if name not in _LEAVES:
-                containers += 1
-            stack.append((name, containers, role))
+            parent = stack[-1][1]
+            if name not in _LEAVES or role != stack[-1][2]:
+                parent = containers = containers + 1
+            stack.append((name, parent, role))
     runs.append(html.unescape(page[at:]))
     close()
     return found

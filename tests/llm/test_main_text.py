@@ -44,6 +44,17 @@ def test_the_article_without_page_furniture():
     assert main_text.extract(PAGE, NO_SHAPE) == "The Story\n\nFirst bold words & more. Same block.\n\nSecond.\n\n3 < 4"
 
 
+def test_shape_and_content_elements_outweigh_a_word_on_a_wrapper():
+    by_shape = np.array([0, -12, 0, 12, 0, 0, 0, -1.0])
+    story = "One more word of the story and its end. " * 6
+    page = f'<body class="has-sidebar"><div class="search-results"><p>{story}</p></div><footer>The Site</footer></body>'
+    assert main_text.extract(page, by_shape) == story.strip()
+    page = '<body class="has-sidebar"><p>Start</p><div class="search"><article>Story</article></div><aside><article>Other</article></aside>'
+    assert "Story" in main_text.extract(page, NO_SHAPE) and "Other" not in main_text.extract(page, NO_SHAPE)
+    page = f"<article><p>{story}</p><div><a href=x>Buy this now</a></div><p>{story}</p></article>"
+    assert main_text.extract(page, by_shape) == "\n\n".join([story.strip()] * 2)
+
+
 def test_pages_without_an_article_element_go_by_shape(spark):
     text = "This is a sentence of the story, with a comma and an end. " * 4
     labelled = [
