@@ -5,7 +5,8 @@ labelled ones from which the rest is judged:
 
 1. Each path is cut into segments, and digits become wildcards.
 2. Per host, the segments form a tree that is generalised level by level.  Branches
-   with little support among their siblings are variable and become ``*``.  Labelled
+   with little support among their siblings are variable and become ``*``, or ``?``
+   if none of their pages is labelled, so labels of others do not decide them.  Labelled
    branches whose shares of blocked pages differ by no more than chance are merged
    into one, such as ``{es|fr}``.
 3. A template is rejected when its labelled pages are blocked almost without
@@ -111,7 +112,7 @@ def path_templates(pages: DataFrame) -> DataFrame:
         rare = (F.col("pages") < LEAST_PAGES) | (F.col("pages") < LEAST_SHARE * F.col("all_pages"))
         known = branches.join(family, ["host", "template"]).withColumn("rare", rare)
         merged = _merged_branches(known.filter("not rare and labelled > 0 and segment <> ''"))
-        step = F.when(F.col("segment") == "", "").when(F.col("rare"), "*").otherwise(F.coalesce("merged", "segment"))
+        step = F.when(F.col("segment") == "", "").when(F.col("rare"), F.when(F.col("labelled") > 0, "*").otherwise("?")).otherwise(F.coalesce("merged", "segment"))
         steps = known.join(merged, ["host", "template", "segment"], "left").select("host", "template", "segment", step.alias("step"))
         tree = (
             tree.join(steps, ["host", "template", "segment"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from fantasy_spark.llm import url_filter
 from tests.llm.helpers import frame
 
-RULES = {"com/": "allow", "shop.com/": "block", "org/bad/": "block", "org/": "allow", "shop.com/ok": "allow"}
+RULES = {"com/": "allow", "shop.com/": "block", "org/bad/": "block", "org/": "allow", "shop.com/ok": "allow", "edu/bad/": "block"}
 SCHEMA = "page_id long, url string, host string, template string, blocked int"
 
 
@@ -43,6 +43,11 @@ def test_templates_of_blocked_pages_are_rejected(spark):
     assert ("bad/*", 20, 20) in found and ("good/*", 20, 0) in found and ("new/*", 0, 0) in found and ("*/*", 9, 0) in found
 
 
+def test_small_sections_without_labels_do_not_follow_blocked_ones(spark):
+    found = judged(spark, [f"http://a.edu/{part}/{k}" for part in ("bad", "bad", "fine") for k in range(4)])
+    assert [found[k][3] for k in range(12)] == ["block"] * 8 + ["allow"] * 4
+
+
 def test_sections_with_the_same_labels_merge(spark):
     rows = [("h.x", f"/{part}/{k}", "block") for part in ("es", "fr") for k in range(30)]
     rows += [("h.x", f"/en/{k}", "allow") for k in range(60)]
