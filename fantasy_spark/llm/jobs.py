@@ -1,8 +1,8 @@
 """One job per operator, each a function of ``(spark, folder)``.
 
 A folder holds the tables ``documents(doc_id, text, lang, source, n_chars)``,
-``labels(doc_id, quality, toxic)``, ``benchmark(item_id, text)`` and
-``pages(page_id, url, html)`` as Parquet files or folders.
+``labels(doc_id, quality, toxic)``, ``benchmark(item_id, text)``, ``pages(page_id, url, html)``
+and ``embeddings(vec_id, embedding)`` as Parquet files or folders.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fantasy_spark.llm import contamination, language, line_quality, main_text, near_duplicates, pieces, token_files, toxicity, url_filter
+from fantasy_spark.llm import centroids, contamination, fill_in_middle, language, line_quality, main_text, near_duplicates, pieces, repeated_lines, token_files, toxicity, url_filter
 from fantasy_spark.llm.samples import bounded_sample, held_out
 from fantasy_spark.plans.storage import run_dir
 
@@ -142,3 +142,41 @@ URL_RULES = {
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the address of every web page is allowed or blocked, by rule or by path template."""
     return url_filter.judge(table(spark, folder, "pages"), URL_RULES)
+
+
+#: Components of the stored embeddings.
+EMBEDDING_SIZE = 64
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest centroid of every embedding, with the spread of each cluster and a digest of its centroid."""
+    found, means = centroids.cluster_vectors(table(spark, folder, "embeddings"), EMBEDDING_SIZE)
+    digests = [(k, ",".join(map(str, mean.tolist()))) for k, mean in enumerate(means)]
+    named = spark.createDataFrame(digests, "cluster int, centroid string")
+    spread = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    whole = spread.agg(F.sum("cluster_inertia").alias("inertia"))
+    # One row per centroid, whatever the number of vectors.
+    clusters = F.broadcast(spread.join(named, "cluster").crossJoin(whole))
+    return found.join(clusters, "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2("centroid", 256).alias("centroid_sha256")
+    )
+
+
+def document_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is rearranged to fill in its middle, with digests of the new and the rebuilt text."""
+    found = fill_in_middle.fill_in_middle(table(spark, folder, "documents"))
+    return found.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored("output", "form"), 256).alias("restored_sha256"),
+    )
+
+
+def document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines of every document other documents repeat, with a digest of the text without them."""
+    found = repeated_lines.drop_repeated_lines(table(spark, folder, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
