@@ -13,15 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fantasy_spark.operators import documents as docs
+from fantasy_spark.operators import history
 from fantasy_spark.operators import league
+from fantasy_spark.operators import matchups
+from fantasy_spark.operators import name_repairs
 from fantasy_spark.operators import participation as part
 from fantasy_spark.operators import profiles
 from fantasy_spark.operators import quality
 from fantasy_spark.operators import reports as rep
 from fantasy_spark.operators import schedule as sched
 from fantasy_spark.operators import scoring as score
+from fantasy_spark.operators import similar_players as similar
 from fantasy_spark.plans import incremental, ratings, refresh
-from fantasy_spark.plans.storage import run_dir, shared_dir
+from fantasy_spark.plans.storage import report_path, run_dir, shared_dir
 from fantasy_spark.sources import files
 from fantasy_spark.sources.tables import LeagueTables
 from fantasy_spark.streaming import streams
@@ -93,9 +97,9 @@ def completed_games(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def match_schedule(spark: SparkSession, folder: str) -> DataFrame:
-    """Stores the schedule as a table in a new folder of this run and reads it."""
+    """Stores the schedule in order of match id in a new folder of this run and reads it."""
     path = f"{run_dir(spark, 'schedule')}/match_schedule"
-    _schedule(_tables(spark, folder)).write.parquet(path)
+    sched.sort_matches(_schedule(_tables(spark, folder))).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -160,6 +164,12 @@ def weekly_activity(spark: SparkSession, folder: str) -> DataFrame:
     return part.weekly_activity(_facts(_tables(spark, folder)))
 
 
+def hero_fact_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every hero fact with the matches and maps its player played in that week."""
+    facts = _stored_facts(_tables(spark, folder))
+    return part.attach_weekly_activity(facts, part.weekly_activity(facts))
+
+
 def player_participation(spark: SparkSession, folder: str) -> DataFrame:
     return part.player_participation(_facts(_tables(spark, folder)))
 
@@ -188,11 +198,10 @@ def season_play_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _written(report: DataFrame, name: str) -> DataFrame:
-    """Writes a report as CSV to a new folder of this run; returns its rows, computed once."""
-    spark = report.sparkSession
-    path = f"{run_dir(spark, 'reports')}/{name}"
+    """Writes a report as CSV in place of the one before; returns its rows, computed once."""
+    shared_dir(report.sparkSession)
     rows = report.checkpoint()
-    files.write_report(rows, path)
+    files.write_report(rows, report_path(report.sparkSession, name))
     return rows
 
 
@@ -351,6 +360,34 @@ def approx_weekly_points_quantiles(spark: SparkSession, folder: str) -> DataFram
     return league.approx_weekly_points_quantiles(_best(t), t.season_feed)
 
 
+def points_conceded(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return matchups.points_conceded(_facts(t), _results(t), t.season_feed)
+
+
+def owner_name_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return name_repairs.owner_name_repairs(t.draft_picks, t.rosters, t.season_feed)
+
+
+# Earlier states of the league.
+
+
+def daily_run_history(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return history.daily_run_history(t.map_docs, t.match_feed, t.match_details, t.match_stages, t.player_feed)
+
+
+def score_corrections(spark: SparkSession, folder: str, hours: float = 24) -> DataFrame:
+    t = _tables(spark, folder)
+    return history.score_corrections(t.map_docs, t.match_feed, _manifest(t), _players(t), hours)
+
+
+def landing_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return history.landing_sessions(t.map_docs, t.match_details)
+
+
 # Stored tables and full refreshes.
 
 
@@ -479,6 +516,10 @@ def team_elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
 # Player profiles.
 
 
+def similar_players(spark: SparkSession, folder: str) -> DataFrame:
+    return similar.similar_players(_tables(spark, folder).season_feed)
+
+
 def role_inference(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.role_inference(_tables(spark, folder).season_feed)
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fantasy_spark.functions.columns import SCORED_STATS, hero_points, normalize_name
@@ -70,14 +70,14 @@ def completed_docs(map_docs: DataFrame, manifest: DataFrame) -> DataFrame:
     return current_docs(map_docs).join(manifest, ["matchID", "game"])
 
 
-def hero_stat_lines(docs: DataFrame) -> DataFrame:
+def hero_stat_lines(docs: DataFrame, carry: Sequence[str] = ("tag",)) -> DataFrame:
     """One row per stat entry of the given documents, under teams, players and
     heroes; entries without a value are dropped, other nulls stay.
 
-    ``docs`` has ``matchID, game, teams`` and optionally ``tag``, which is
+    ``docs`` has ``matchID, game, teams``; those columns of ``carry`` that it has are
     carried through.
     """
-    keep = ["matchID", "game"] + (["tag"] if "tag" in docs.columns else [])
+    keep = ["matchID", "game", *(c for c in carry if c in docs.columns)]
     teams = docs.select(*keep, F.explode("teams").alias("t"))
     players = teams.select(
         *keep, F.col("t.esports_team_id").alias("teamID"), F.explode("t.players").alias("p")
@@ -99,16 +99,18 @@ def hero_stat_lines(docs: DataFrame) -> DataFrame:
 LINE_COLUMNS = ["matchID", "game", "teamID", "playerID", "hero", "stat", "value"]
 
 
-def hero_stat_pivot(lines: DataFrame, stats: Sequence[str] = SCORED_STATS) -> DataFrame:
+def hero_stat_pivot(
+    lines: DataFrame, stats: Sequence[str] = SCORED_STATS, carry: Sequence[str] = ("tag",)
+) -> DataFrame:
     """Wide stats per ``(playerID, matchID, game, hero)``.
 
     Each listed stat is the mean of the values of exactly that name, 0 if the
     hero has none; a hero with only unlisted stats still gets a row of zeros.
     A conditional ``avg`` per stat needs one shuffle (a ``pivot`` needs two)
-    and fixes the schema without a discovery job.  A ``tag`` column, if
-    present, is kept as a key: it is a function of the match.
+    and fixes the schema without a discovery job.  Columns of ``carry`` that are
+    present are kept as further keys.
     """
-    keys = ["playerID", "matchID", "game", "hero"] + (["tag"] if "tag" in lines.columns else [])
+    keys = ["playerID", "matchID", "game", "hero", *(c for c in carry if c in lines.columns)]
     valid = lines.where(
         F.col("playerID").isNotNull() & F.col("hero").isNotNull() & F.col("stat").isNotNull()
     )
@@ -133,12 +135,16 @@ def fact_players(player_feed: DataFrame, team_feed: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def score_facts(wide: DataFrame, players: DataFrame) -> DataFrame:
-    """Attaches players and teams to wide stats and scores each row."""
+def wide_points() -> Column:
+    """Fantasy points of one row of the wide stats."""
+    return hero_points(F.col("eliminations"), F.col("damage"), F.col("healing"))
+
+
+def score_facts(wide: DataFrame, players: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Attaches players and teams to wide stats and scores each row; keeps the columns of ``carry``."""
     return wide.join(players, "playerID").select(
         "playerID", "matchID", "game", "hero", "eliminations", "damage", "healing", "deaths",
-        hero_points(F.col("eliminations"), F.col("damage"), F.col("healing")).alias("points"),
-        "name", "teamID", "teamName", "abbrev", "tag",
+        wide_points().alias("points"), "name", "teamID", "teamName", "abbrev", "tag", *carry,
     )
 
 

@@ -144,6 +144,14 @@ WEEKLY_ACTIVITY_SQL = f"""WITH {PARTICIPATION_CTE}
 SELECT playerID, tag, count(DISTINCT matchID) AS matches, count(DISTINCT (matchID, game)) AS maps
 FROM facts GROUP BY playerID, tag"""
 
+HERO_FACT_ACTIVITY_SQL = f"""WITH {PARTICIPATION_CTE},
+activity AS (
+  SELECT playerID, tag, count(DISTINCT matchID) AS matches, count(DISTINCT (matchID, game)) AS maps
+  FROM facts GROUP BY playerID, tag
+)
+SELECT f.playerID, f.tag, f.* EXCLUDE (playerID, tag), a.matches, a.maps
+FROM facts f JOIN activity a ON a.playerID = f.playerID AND a.tag = f.tag"""
+
 PLAYER_PARTICIPATION_SQL = f"WITH {PARTICIPATION_CTE} SELECT * FROM player_part"
 
 TEAM_PARTICIPATION_SQL = f"WITH {PARTICIPATION_CTE} SELECT * FROM team_part"

@@ -10,7 +10,9 @@ the time it meets the other side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fantasy_spark.functions.columns import normalize_name
@@ -63,20 +65,31 @@ def missing_map_docs(map_docs: DataFrame, manifest: DataFrame) -> DataFrame:
     return manifest.join(landed, ["matchID", "game"], "left_anti").select("matchID", "game", "tag")
 
 
-def late_map_docs(map_docs: DataFrame, match_feed: DataFrame, hours: float = 24) -> DataFrame:
-    """Documents that landed more than ``hours`` after their match started;
-    every landed row counts, repeats included."""
-    # Copies of a feed record are whole copies, so only the two needed
-    # columns are read and made distinct.
-    starts = (
+def match_starts(match_feed: DataFrame) -> DataFrame:
+    """``esports_match_id, startDate`` of every match with a known start.
+
+    Copies of a feed record are whole copies, so only the two needed columns are read
+    and made distinct.
+    """
+    return (
         match_feed.select(F.col("id").alias("esports_match_id"), "startDate")
         .where(F.col("startDate").isNotNull())
         .distinct()
     )
-    delay = F.unix_micros("fetched_at") - F.col("startDate") * F.lit(1000)
+
+
+def landing_delay() -> Column:
+    """Microseconds from a match's start to the landing of its document."""
+    return F.unix_micros("fetched_at") - F.col("startDate") * F.lit(1000)
+
+
+def late_map_docs(map_docs: DataFrame, match_feed: DataFrame, hours: float = 24) -> DataFrame:
+    """Documents that landed more than ``hours`` after their match started;
+    every landed row counts, repeats included."""
+    delay = landing_delay()
     return (
         map_docs.select("esports_match_id", "game_number", "fetched_at")
-        .join(starts, "esports_match_id")
+        .join(match_starts(match_feed), "esports_match_id")
         .where(delay > F.lit(hours * MICROS_PER_HOUR))
         .select(
             "esports_match_id", "game_number", "fetched_at",
@@ -105,6 +118,20 @@ def unmatched_owner_names(
     )
 
 
+def owner_list_entries(draft_picks: DataFrame, rosters: DataFrame, match_stages: DataFrame) -> DataFrame:
+    """What the hand-kept lists say: ``list, entry, label`` and the number of ``lines`` that say so.
+
+    A draft or roster line names a player and an owner, a calendar line a match and a week.
+    """
+    lists = {
+        "draft": draft_picks.select("player", "fantasy_team"),
+        "rosters": rosters.select("player", "fantasyTeam"),
+        "calendar": match_stages.select(F.col("id").cast("string"), "tag"),
+    }
+    named = [df.toDF("entry", "label").select(F.lit(name).alias("list"), "entry", "label") for name, df in lists.items()]
+    return reduce(DataFrame.unionByName, named).groupBy("list", "entry", "label").agg(F.count(F.lit(1)).alias("lines"))
+
+
 def owner_conflicts(draft_picks: DataFrame, rosters: DataFrame) -> DataFrame:
     """Players whose draft owner differs from a current roster owner; owner
     labels compare exactly, so a label differing in case is a conflict."""
@@ -231,3 +258,11 @@ UNION ALL
 SELECT 'unknown_team', id, count(*) FROM members
 WHERE id IS NOT NULL AND id NOT IN (SELECT competitor.id FROM team_feed WHERE competitor.id IS NOT NULL)
 GROUP BY id"""
+
+
+OWNER_LIST_ENTRIES_SQL = """
+SELECT list, entry, label, count(*) AS lines FROM (
+  SELECT 'draft' AS list, player AS entry, fantasy_team AS label FROM draft_picks
+  UNION ALL SELECT 'rosters', player, fantasyTeam FROM rosters
+  UNION ALL SELECT 'calendar', CAST(id AS VARCHAR), tag FROM match_stages)
+GROUP BY list, entry, label"""

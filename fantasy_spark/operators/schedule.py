@@ -161,8 +161,8 @@ def match_schedule(
 
 
 def sort_matches(schedule: DataFrame) -> DataFrame:
-    """The schedule in match id order, for display; the jobs never rely on row
-    order, so no other step sorts."""
+    """The schedule in match id order, as it is shown and stored: each stored file then
+    holds a range of ids, so a lookup by id reads few of them."""
     return schedule.orderBy("id")
 
 

@@ -33,3 +33,8 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the shared folder for one run of job ``name``."""
     return f"{shared_dir(spark)}/fantasy_spark/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def report_path(spark: SparkSession, name: str) -> str:
+    """The place of report ``name``, which is the same for every run."""
+    return f"{shared_dir(spark)}/fantasy_spark/reports/{name}"

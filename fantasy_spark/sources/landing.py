@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fantasy_spark.sources.files import read_draft_csv, read_lookup
+from fantasy_spark.sources import files
 from fantasy_spark.sources.schemas import SOURCES
 
 DOCUMENTS = ["map_docs", "match_details"]
@@ -30,6 +30,9 @@ ENVELOPES = {
 
 MALFORMED = "_malformed"
 
+#: What cannot be read, with the source and the file it stands in.
+QUARANTINE = "source string, file string, text string"
+
 
 def parse_landed(spark: SparkSession, path: str, schema: T.StructType, whole_files: bool) -> DataFrame:
     """``file, text, doc`` per landed text; ``doc._malformed`` holds a text that does not fit ``schema``.
@@ -48,18 +51,35 @@ def parse_landed(spark: SparkSession, path: str, schema: T.StructType, whole_fil
     )
 
 
+def import_lists(spark: SparkSession, landing: str, tables: str) -> DataFrame:
+    """Writes the tables of the draft, the rosters and the calendar to ``tables``, from the CSV lists in ``landing``.
+
+    Spoiled lines enter no table.  They are stored under ``tables/malformed`` and returned
+    as ``source, file, text``.
+    """
+    spoiled = []
+    for name in ("draft_picks", "rosters", "match_stages"):
+        # Each file is parsed once; its sound and its spoiled lines are told apart afterwards.
+        parsed = f"{tables}/parsed/{name}"
+        is_draft = name == "draft_picks"
+        files.read_list(spark, f"{landing}/{name}.csv", files.DRAFT_CSV if is_draft else SOURCES[name]).write.parquet(parsed)
+        lines = spark.read.parquet(parsed)
+        sound = files.sound_lines(lines)
+        (files.draft_picks(sound) if is_draft else sound).write.parquet(f"{tables}/{name}.parquet")
+        text = F.rtrim(F.col(files.SPOILED), F.lit("\r\n")).alias("text")
+        kept_apart = lines.where(F.col(files.SPOILED).isNotNull()).select(F.lit(name).alias("source"), "file", text)
+        kept_apart.write.parquet(f"{tables}/malformed/{name}")
+        spoiled.append(spark.read.schema(QUARANTINE).parquet(f"{tables}/malformed/{name}"))
+    return reduce(DataFrame.unionByName, spoiled)
+
+
 def import_landed(spark: SparkSession, landing: str, tables: str, whole_files: bool = True) -> DataFrame:
     """Writes the source tables of ``landing`` to the new folder ``tables``.
 
-    Malformed JSON texts enter no table.  They are stored in ``tables`` too and
-    returned as ``source, file, text``.
+    Malformed JSON texts and spoiled lines of lists enter no table.  They are stored in
+    ``tables`` too and returned as ``source, file, text``.
     """
-    read_draft_csv(spark, f"{landing}/draft_picks.csv").write.parquet(f"{tables}/draft_picks.parquet")
-    for name in ("rosters", "match_stages"):
-        rows = read_lookup(spark, f"{landing}/{name}.csv", SOURCES[name])
-        rows.write.parquet(f"{tables}/{name}.parquet")
-
-    malformed = [spark.createDataFrame([], "source string, file string, text string")]
+    malformed = [import_lists(spark, landing, tables)]
     for name in [*DOCUMENTS, *ENVELOPES]:
         key = ENVELOPES.get(name)
         schema = T.StructType([T.StructField(key, T.ArrayType(SOURCES[name]))]) if key else SOURCES[name]

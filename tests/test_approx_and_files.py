@@ -5,8 +5,8 @@ from __future__ import annotations
 
 import json
 import math
-import os
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,7 +103,7 @@ def test_reports_round_trip_through_csv(spark):
     files.write_report(report, path)
     back = files.read_report(spark, path, report.schema)
     assert back.exceptAll(report).isEmpty() and report.exceptAll(back).isEmpty()
-    with open([f"{path}/{p}" for p in sorted(os.listdir(path)) if p.endswith(".csv")][0]) as fh:
+    with open(sorted(Path(path).glob("*/*.csv"))[0]) as fh:
         assert fh.readline().startswith("name,role,team,")
 
 

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import json
 
+from pyspark.sql import types as T
+
 from fantasy_spark import jobs
-from fantasy_spark.sources.landing import import_landed
+from fantasy_spark.sources import files
+from fantasy_spark.sources.landing import import_landed, import_lists
+from fantasy_spark.sources.tables import LeagueTables
 from tests.league_builder import millis
 
 
@@ -42,3 +46,28 @@ def test_landed_files_become_tables_and_malformed_ones_are_kept_apart(spark, tmp
     assert [tuple(r) for r in facts.collect()] == [("PIPA", 10, 1, "ana", 7.0, "ALP", "S1W1")]
     owners = jobs.owner_weekly_points(spark, tables)
     assert [tuple(r) for r in owners.collect()] == [("Hawks", "S1W1", 7.0, 1)]
+
+
+def test_lists_keep_values_as_written_and_set_spoiled_lines_apart(spark, tmp_path):
+    # Made-up lists with quotes, line breaks, empty values and lines that lost a field.
+    write(tmp_path / "draft_picks.csv", 'Player,Fantasy Team,\n"A ""x"" B", Otters ,\n"",Rams,\nLOST\n"two\nlines","a,b",\n')
+    write(tmp_path / "rosters.csv", "player,fantasyTeam\r\nÉlan ,Otters\r\nhalf\r\nann,Rams\r\n")
+    write(tmp_path / "match_stages.csv", "id,stage,week,tag\n9007199254740993,1,1,S1W1\nten,1,1,S1W1\n12,1,2,S1W2\n")
+    tables = str(tmp_path / "tables")
+    spoiled = import_lists(spark, str(tmp_path), tables).collect()
+    assert sorted((r.source, r.file.rsplit("/", 1)[-1], r.text) for r in spoiled) == [
+        ("draft_picks", "draft_picks.csv", "LOST"),
+        ("match_stages", "match_stages.csv", "ten,1,1,S1W1"),
+        ("rosters", "rosters.csv", "half"),
+    ]
+    t = LeagueTables(spark, tables)
+    assert {tuple(r) for r in t.draft_picks.collect()} == {('A "x" B', " Otters "), ("", "Rams"), ("two\nlines", "a,b")}
+    assert {tuple(r) for r in t.rosters.collect()} == {("Élan ", "Otters"), ("ann", "Rams")}
+    assert {r.id for r in t.match_stages.collect()} == {9007199254740993, 12}
+
+
+def test_a_report_takes_the_place_of_the_one_before(spark, tmp_path):
+    path = str(tmp_path / "report")
+    for rows in ([("a", None), ("", 'x "y"\nz')], [("b", "")], []):
+        files.write_report(spark.createDataFrame(rows, "name string, label string"), path)
+        assert sorted(map(tuple, files.read_report(spark, path, T.StructType.fromDDL("name string, label string")).collect()), key=str) == sorted(rows, key=str)
