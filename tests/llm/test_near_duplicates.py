@@ -7,6 +7,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from fantasy_spark.llm import near_duplicates as near
 from fantasy_spark.llm import super_minhash as sketch
@@ -68,6 +69,35 @@ def test_one_row_of_each_group_stays(spark):
     assert near.drop_near_duplicates(frame(spark, [])).count() == 0
 
 
+def test_rows_that_share_an_id_are_judged_by_their_texts(spark):
+    rows = [(1, "some words about rivers and lakes"), (1, "quite another text about high mountains"), (1, "some words about rivers and lakes"), (2, "some words about rivers and lakes")]
+    docs = frame(spark, rows).withColumn("copies", F.lit(1)).withColumn("moved_id", F.lit(1)).withColumn("group_key", F.lit(1))
+    left = near.drop_near_duplicates(docs)
+    assert left.columns == docs.columns and sorted((r["doc_id"], r["text"]) for r in left.collect()) == sorted(rows[:2])
+
+
+def near_copies(n: int) -> list[tuple]:
+    """Made-up copies of one text that differ by a word or two, and texts that share half of it."""
+    draw = random.Random(n)
+    base = [f"w{k}" for k in range(60)]
+    copies = [(k, " ".join(f"x{k}" if draw.random() < 0.02 else w for w in base)) for k in range(n)]
+    return copies + [(n + k, " ".join([*base[:40], *(f"y{k % 5} z{j}" for j in range(12))])) for k in range(n // 10)]
+
+
+def test_links_grow_in_proportion_to_a_group_of_near_copies(spark, monkeypatch):
+    monkeypatch.setattr(near, "BLOCK_NODES", 20)
+    links = []
+    monkeypatch.setattr(near, "components", lambda found: links.append(found.count()) or components(found))
+    totals = []
+    for n in (100, 400):
+        links.clear()
+        docs = near_copies(n)
+        rows = near.find_groups(frame(spark, docs), 2).collect()
+        assert sorted((r["doc_id"], r["n_shingles"], r["component_id"]) for r in rows) == plain_groups(docs, 2)
+        totals.append(sum(links))
+    assert totals[1] < 6 * totals[0] and totals[1] < 4 * 440
+
+
 def test_a_short_text_alone_in_its_table(spark):
     (row,) = near.find_groups(frame(spark, [(7, "only three words")])).collect()
     assert (row["n_shingles"], row["component_id"], row["kept"]) == (1, 7, True)
