@@ -28,7 +28,7 @@ from fantasy_spark.plans import incremental, ratings, refresh
 from fantasy_spark.plans.storage import report_path, run_dir, shared_dir
 from fantasy_spark.sources import files
 from fantasy_spark.sources.tables import LeagueTables
-from fantasy_spark.streaming import streams
+from fantasy_spark.streaming import alerts, streams
 
 
 def _tables(spark: SparkSession, folder: str) -> LeagueTables:
@@ -484,6 +484,22 @@ def stream_watermarked_facts(spark: SparkSession, folder: str, root: str | None
     )
 
 
+def stream_completed_facts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    shared_dir(spark)
+    return streams.stream_completed_facts(
+        spark, folder, f"{folder}/map_docs.parquet", f"{folder}/match_details.parquet",
+        root or run_dir(spark, "stream_completed_facts"),
+    )
+
+
+def stream_missing_map_docs(spark: SparkSession, folder: str, root: str | None = None, hours: float = 24) -> DataFrame:
+    shared_dir(spark)
+    return alerts.stream_missing_map_docs(
+        spark, folder, f"{folder}/map_docs.parquet", f"{folder}/match_details.parquet",
+        root or run_dir(spark, "stream_missing_map_docs"), hours,
+    )
+
+
 def stream_match_status(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     shared_dir(spark)
     return streams.stream_match_status(

@@ -276,6 +276,31 @@ def stream_late_map_docs(
     return spark.read.schema(late.schema).parquet(out)
 
 
+def stream_completed_facts(spark: SparkSession, sources: str, map_docs_path: str, match_details_path: str, root: str) -> DataFrame:
+    """Hero facts from two streams, map documents and detail polls, whichever of them lands first.
+
+    Each stream keeps the latest state of its own side, so a document waits for its
+    match's completion as long as need be, and a later poll can withdraw it.  The sides meet when facts are
+    read.  ``as_of`` is the later landing time of a fact's document and its match's poll.
+    """
+    live = LiveLeague(spark, sources, f"{root}/documents")
+    live.run(map_docs_path, with_reports=False)
+    status = MatchStatusStore(spark, f"{root}/status")
+    run_batches(
+        read_stream(spark, match_details_path, MATCH_DETAILS), f"{root}/status_checkpoint", lambda batch, _: status.merge(batch)
+    )
+    t = LeagueTables(spark, sources)
+    calendar = t.match_stages.join(t.match_feed.select("id").distinct(), "id").select(F.col("id").alias("matchID"), "tag")
+    completed = status.read().where(F.col("games") > 0).join(calendar, "matchID")
+    manifest = completed.select("matchID", F.explode(F.sequence(F.lit(1), F.col("games"))).alias("game"), "tag")
+    facts = live.facts.read(manifest, docs.fact_players(t.player_feed, t.team_feed))
+    landed = live.facts.maps.read().select("matchID", "game", F.col("fetched_at").alias("_landed"))
+    polled = completed.select("matchID", F.col("fetched_at").alias("_polled"))
+    return facts.join(landed, ["matchID", "game"]).join(polled, "matchID").select(
+        *docs.FACT_COLUMNS, F.greatest("_landed", "_polled").alias("as_of")
+    )
+
+
 # Reference SQL (DuckDB) for the hourly landing figures.
 
 STREAM_LANDING_MONITOR_SQL = """
@@ -283,3 +308,10 @@ SELECT date_trunc('hour', fetched_at) AS hour, count(*) AS docs,
   count(DISTINCT (esports_match_id, game_number)) AS maps,
   count(*) - count(DISTINCT (esports_match_id, game_number, fetched_at)) AS repeats
 FROM map_docs GROUP BY 1"""
+
+STREAM_COMPLETED_FACTS_SQL = f"""
+WITH {docs.HERO_FACTS_CTE},
+landed AS (SELECT esports_match_id AS matchID, game_number AS game, max(fetched_at) AS at FROM map_docs GROUP BY ALL),
+polled AS (SELECT id AS matchID, max(fetched_at) AS at FROM match_details GROUP BY ALL)
+SELECT {", ".join(f"f.{c}" for c in docs.FACT_COLUMNS)}, greatest(l.at, p.at) AS as_of
+FROM facts f JOIN landed l ON l.matchID = f.matchID AND l.game = f.game JOIN polled p ON p.matchID = f.matchID"""
