@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import html
 import re
+import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,20 +26,26 @@ from pyspark.sql import functions as F
 from fantasy_spark.llm.linear import fit_logistic
 from fantasy_spark.llm.min_cut import min_cut_labels
 
-#: Pages that the block classifier is fitted on.
+#: Pages that the block classifier is fitted on, and labelled blocks taken from each.
 SAMPLE_PAGES = 1000
-#: Log odds of a block inside an element with a clear role.
-ROLE_ODDS = 3.0
-#: Bounds of a block's log odds by its shape, which can outweigh its element's role.
+SAMPLE_BLOCKS = 200
+#: Bounds of a block's log odds by its shape.
 SHAPE_ODDS = 4.5
 NEXT_BLOCK = 0.5
 SAME_PARENT = 1.0
+#: Log odds of a block by its role.  A block has two neighbours and two others of its parent at
+#: most, so furniture is never kept; the other roles can be outweighed.
+CONTENT, UNKNOWN, DOUBTFUL, FURNITURE = 1, 0, -1, -2
+ROLE_ODDS = {CONTENT: 3.0, UNKNOWN: 0.0, DOUBTFUL: -1.0, FURNITURE: -(SHAPE_ODDS + 2 * (NEXT_BLOCK + SAME_PARENT) + 1)}
+#: An element with a furniture word only wraps the content if what stands outside it is this much shorter.
+WRAPPER = 10
 
+# A tag that never ends stops at the next one, so a page is read in one pass.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|template|noscript|title|textarea|select|svg|iframe|object)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?/][^>]*>",
+    r"|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|(?=<)|\Z)"
+    r"|<[!?/][^<>]*>",
     re.S | re.I,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
@@ -61,6 +69,17 @@ _FURNITURE = frozenset(
 )
 
 
+@dataclass
+class Place:
+    """Where in the page a block stands."""
+
+    furniture: bool = False
+    #: The innermost element with a furniture word around it; 0 if there is none.
+    mark: int = 0
+    #: The same for its content element; -1 outside of content elements.
+    content: int = -1
+
+
 @dataclass
 class Block:
     """A run of text between two block elements."""
@@ -68,32 +87,61 @@ class Block:
     text: str
     links: int
     parent: int
-    role: int
+    place: Place
     heading: bool
+    role: int = UNKNOWN
 
 
-def _role(name: str, attributes: str, outer: int) -> int:
-    """1 inside content, -1 inside an element with a furniture word, -2 inside a furniture element, else 0.
-
-    A furniture element holds for all that it contains.  A word does not: it says
-    nothing on the whole page's element, and content elements below it count as content.
-    """
-    if outer < -1 or name in ("html", "body"):
+def _place(name: str, attributes: str, outer: Place, number: int) -> Place:
+    """The place inside element ``number``, which stands at ``outer``."""
+    if outer.furniture or name in ("html", "body"):
         return outer
-    names = {w for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z0-9]+", (m[1] or m[2] or m[3] or "").lower())}
     if name in _BOILERPLATE:
-        return -2
-    if names & _FURNITURE or (not outer and (name == "header" or "header" in names)):
-        return -1
-    return 1 if name in _CONTENT else outer
+        return Place(True)
+    names = {w for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z0-9]+", (m[1] or m[2] or m[3] or "").lower())}
+    if names & _FURNITURE or (outer.content < 0 and (name == "header" or "header" in names)):
+        return Place(False, number, outer.content)
+    return Place(False, outer.mark, outer.mark) if name in _CONTENT else outer
+
+
+def _set_roles(own: list[Block], around: dict[int, int]) -> None:
+    """Gives each block its role, once the whole page is known; ``around`` leads from each marked element to the next outer one.
+
+    A furniture word makes an element furniture unless it wraps the page's content: then
+    hardly any text stands outside it, or no other content element if it holds one.
+    """
+    inside: Counter[int] = Counter()
+    content: Counter[int] = Counter()
+    for b in own:
+        if not b.place.furniture:
+            inside[b.place.mark] += len(b.text)
+            if b.place.content >= 0:
+                content[b.place.content] += len(b.text)
+    # Elements are numbered from the outside in.
+    for mark in sorted(around, reverse=True):
+        inside[around[mark]] += inside[mark]
+        content[around[mark]] += content[mark]
+    furniture = {0: False}
+    for mark in sorted(around):
+        outside = content[0] - content[mark] if content[mark] else inside[0] - inside[mark]
+        furniture[mark] = furniture[around[mark]] or WRAPPER * outside >= inside[mark]
+    for b in own:
+        if b.place.furniture or furniture[b.place.mark]:
+            b.role = FURNITURE
+        elif b.place.mark != max(b.place.content, 0):
+            b.role = DOUBTFUL
+        else:
+            b.role = CONTENT if b.place.content >= 0 else UNKNOWN
 
 
 def blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, with character references decoded and white space made single."""
     found: list[Block] = []
-    stack: list[tuple[str, int, int]] = [("", 0, 0)]
+    stack: list[tuple[str, int, Place]] = [("", 0, Place())]
+    still_open: Counter[str] = Counter()
+    around: dict[int, int] = {}
     runs: list[str] = []
-    link_chars, in_link, containers, at = 0, False, 0, 0
+    link_chars, in_link, elements, at = 0, False, 0, 0
 
     def close() -> None:
         nonlocal link_chars
@@ -101,7 +149,7 @@ def blocks(page: str) -> list[Block]:
         if text:
             name = next(n for n, _, _ in reversed(stack) if n != "span")
             heading = len(name) == 2 and name[0] == "h" and name[1].isdigit()
-            found.append(Block(text, min(link_chars, len(text)), stack[-1][1], max(stack[-1][2], -1), heading))
+            found.append(Block(text, min(link_chars, len(text)), stack[-1][1], stack[-1][2], heading))
         runs.clear()
         link_chars = 0
 
@@ -123,23 +171,28 @@ def blocks(page: str) -> list[Block]:
         if name != "span":
             close()
         if token[2]:
-            depth = next((d for d in range(len(stack) - 1, 0, -1) if stack[d][0] == name), 0)
-            if depth:
+            if still_open[name]:
+                depth = next(d for d in range(len(stack) - 1, 0, -1) if stack[d][0] == name)
                 if stack[depth - 1][2] != stack[-1][2]:
                     close()
+                still_open.subtract(n for n, _, _ in stack[depth:])
                 del stack[depth:]
         elif name not in _EMPTY:
             if name == stack[-1][0] and name in _LEAVES:
                 stack.pop()
-            role = _role(name, token[4], stack[-1][2])
-            if role != stack[-1][2]:
+                still_open[name] -= 1
+            elements += 1
+            place = _place(name, token[4], stack[-1][2], elements)
+            if place.mark == elements:
+                around[elements] = stack[-1][2].mark
+            if place != stack[-1][2]:
                 close()
-            parent = stack[-1][1]
-            if name not in _LEAVES or role != stack[-1][2]:
-                parent = containers = containers + 1
-            stack.append((name, parent, role))
+            parent = elements if name not in _LEAVES or place != stack[-1][2] else stack[-1][1]
+            stack.append((name, parent, place))
+            still_open[name] += 1
     runs.append(html.unescape(page[at:]))
     close()
+    _set_roles(found, around)
     return found
 
 
@@ -151,7 +204,7 @@ def shape(own: list[Block]) -> np.ndarray:
             b.links / len(b.text),
             b.text[-1] in ".!?…\"”",
             min(b.text.count(" ") / 40, 1),
-            sum(c in ".,;:" for c in b.text[:2000]) / min(len(b.text), 2000),
+            sum(map(b.text.count, ".,;:")) / len(b.text),
             b.heading,
             "©" in b.text or "|" in b.text,
         )
@@ -166,7 +219,7 @@ def extract(page: str | None, weights: np.ndarray) -> str:
     if not own:
         return ""
     odds = np.clip(shape(own) @ weights[:-1] + weights[-1], -SHAPE_ODDS, SHAPE_ODDS)
-    odds += ROLE_ODDS * np.array([b.role for b in own])
+    odds += [ROLE_ODDS[b.role] for b in own]
     edges = [(i, i + 1, NEXT_BLOCK) for i in range(len(own) - 1)]
     last: dict[int, int] = {}
     for i, b in enumerate(own):
@@ -179,6 +232,7 @@ def extract(page: str | None, weights: np.ndarray) -> str:
 def fit(pages: DataFrame, sample: int = SAMPLE_PAGES) -> np.ndarray:
     """Weights of the block classifier, from about ``sample`` pages of ``pages(page_id, html)``.
 
+    Of a page with more than ``SAMPLE_BLOCKS`` labelled blocks, that many are drawn by a hash.
     Blocks inside elements with a clear role are the labelled ones.  Pages without
     any give weights of zero, so only roles and neighbours then decide.
     """
@@ -189,7 +243,9 @@ def fit(pages: DataFrame, sample: int = SAMPLE_PAGES) -> np.ndarray:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for page in batch.column("html").to_pylist():
-                own = [b for b in blocks(page) if b.role][:200]
+                own = [b for b in blocks(page) if b.role]
+                own.sort(key=lambda b: zlib.crc32(b.text.encode()))
+                own = own[:SAMPLE_BLOCKS]
                 yield pa.record_batch(
                     {"role": np.array([b.role for b in own], np.int64), "shape": pa.array([s.tobytes() for s in shape(own)], pa.binary())}
                 )

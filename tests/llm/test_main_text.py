@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from itertools import product
 
 import numpy as np
@@ -55,6 +56,32 @@ def test_shape_and_content_elements_outweigh_a_word_on_a_wrapper():
     assert main_text.extract(page, by_shape) == "\n\n".join([story.strip()] * 2)
 
 
+FURNITURE = ["<nav>{}</nav>", "<aside>{}</aside>", "<footer>{}</footer>", '<section class="comments">{}</section>', '<div class="ad">{}</div>', "<form>{}</form>"]
+
+
+def test_long_texts_in_page_furniture_are_dropped(spark):
+    """Made-up pages: sentences like those of the article stand in menus, notes, adverts and comments."""
+    sentence = "One more word of the story, and then its end. "
+    labelled = [(k, None, f"<nav><a href=x>Link {k}</a></nav><article><p>{sentence * 4}<p>{sentence * 3}</article><footer>(c) {k}</footer>") for k in range(40)]
+    weights = main_text.fit(frame(spark, labelled, SCHEMA))
+    story = [f"<p>{sentence * n}</p>" for n in (1, 5, 2)]
+    kept = "\n\n".join((sentence * n).strip() for n in (1, 5, 2))
+    for n in (1, 2, 5, 13):
+        for kind in FURNITURE:
+            extra = kind.format(f"<p>{sentence * n}</p>")
+            for page in (f"<article>{''.join(story)}</article>{extra}", f"<article>{story[0]}{extra}{''.join(story[1:])}</article>", f"<div>{''.join(story)}</div>{extra}"):
+                assert main_text.extract(page, weights) == kept, page
+    wrapped = f'<div class="search-share"><div>{"".join(story)}</div><div class="share">{sentence}</div></div><nav>x</nav>'
+    assert main_text.extract(wrapped, weights) == kept
+
+
+def test_unclosed_tags_take_time_in_proportion():
+    for part in ("<a ", "<!", "<div>", "<a '\"", "<p </x>", '<a "<b" ', "<div class=ad>x"):
+        start = time.perf_counter()
+        main_text.extract(part * (1_000_000 // len(part)), NO_SHAPE)
+        assert time.perf_counter() - start < 20, part
+
+
 def test_pages_without_an_article_element_go_by_shape(spark):
     text = "This is a sentence of the story, with a comma and an end. " * 4
     labelled = [
