@@ -88,16 +88,18 @@ class Postings:
         at = np.minimum(np.searchsorted(self.terms, wanted), len(self.terms) - 1)
         return at, self.terms[at] == wanted
 
-    def distance(self, term: np.ndarray, position: np.ndarray) -> np.ndarray:
-        """How far each position is from the nearest posting of its term."""
+    def distance(self, term: np.ndarray, position: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """How far each position is from the nearest posting of its term between ``low`` and ``high``."""
         if self.keys is None:
             number = np.repeat(np.arange(len(self.terms)), np.diff(self.first))
             self.keys = (number << 32) + self.positions
         key = (term << 32) + position
         at = np.searchsorted(self.keys, key)
-        after = np.where(at < self.first[term + 1], self.positions[np.minimum(at, len(self.positions) - 1)] - position, 1 << 30)
-        before = np.where(at > self.first[term], position - self.positions[np.maximum(at, 1) - 1], 1 << 30)
-        return np.minimum(after, before)
+        after, before = self.positions[np.minimum(at, len(self.positions) - 1)], self.positions[np.maximum(at, 1) - 1]
+        return np.minimum(
+            np.where((at < self.first[term + 1]) & (after < high), after - position, 1 << 30),
+            np.where((at > self.first[term]) & (before >= low), position - before, 1 << 30),
+        )
 
 
 class Windows:
@@ -163,7 +165,10 @@ class Windows:
             if not len(due):
                 break
             off = np.zeros(len(window), np.int64)
-            off[due] = postings.distance(term[window[due], place[due]], start[due] + place[due])
+            # A document's words lie between its first one and that of the next document.
+            doc = np.searchsorted(postings.first_words, start[due], "right")
+            low, high = postings.first_words[doc - 1], postings.first_words[doc]
+            off[due] = postings.distance(term[window[due], place[due]], start[due] + place[due], low, high)
             keep = off <= slop
             window, start, exact = window[keep], start[keep], (exact & (off == 0))[keep]
         return window, start, exact

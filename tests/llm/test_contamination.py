@@ -68,3 +68,10 @@ def test_contaminated_documents_are_dropped_with_all_columns_kept(spark):
     left = contamination.drop_contaminated(docs, frame(spark, [(1, "beta gamma delta")], ITEMS), run_dir(spark, "postings-test"))
     assert left.columns == docs.columns
     assert sorted(r["doc_id"] or 0 for r in left.collect()) == [0, 2, 3, 4, 5, 6, 7, 8]
+
+
+def test_near_matches_stay_inside_a_document(spark):
+    rows = [(1, "five six"), (2, "one two three four y"), (3, "five six")]
+    index = contamination.build_index(frame(spark, rows).coalesce(1).sortWithinPartitions("doc_id"), run_dir(spark, "postings-test"))
+    found = contamination.find_passages(index, frame(spark, [(9, "one two three four five")], ITEMS), 5).collect()
+    assert len(found) == 3 and all(r["near_items"] == [] for r in found)
