@@ -25,35 +25,25 @@ from fantasy_spark.llm.text_arrays import NOT_SPACE, mix, text_slices, words
 
 #: Samples of a fingerprint.
 SAMPLES = 128
-#: Bytes of text taken together, and samples drawn at once; they bound a task's memory.
+#: Bytes of text taken together, samples drawn at once and words drawn for at once; they bound a task's memory.
 TOGETHER_BYTES = 4 << 20
 DRAWN_AT_ONCE = 8
+WORDS_AT_ONCE = 1 << 14
 
-_STEP = np.uint64(0x9E3779B97F4A7C15)
+_STEP = 0x9E3779B97F4A7C15
 _OTHER = np.uint64(0xC2B2AE3D27D4EB4F)
-#: A sample is compared by its value in the high bits, and named by the low ones.
-_NAME_BITS = np.uint64(31)
-_LEAST_LOG, _LOG_STEPS = 60.0, float(1 << 25)
+#: Draws from the exponential distribution by 16 even bits; the sum of two has the gamma distribution of shape 2.
+_EXPONENTIAL = -np.log((np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.float32)
 
 
-def _even(drawn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two independent numbers between 0 and 1 from the halves of 64-bit hashes."""
-    halves = drawn & np.uint64(0xFFFFFFFF), drawn >> np.uint64(32)
-    return tuple((half.astype(np.float64) + 0.5) / (1 << 32) for half in halves)
-
-
-def draw(terms: np.ndarray, log_weights: np.ndarray, sample: int) -> np.ndarray:
-    """What each word draws for one sample: the lower, the earlier it is chosen."""
-    first = mix(terms + np.uint64((2 * sample + 1) * int(_STEP) & 0xFFFFFFFFFFFFFFFF))
-    second = mix(terms + np.uint64((2 * sample + 2) * int(_STEP) & 0xFFFFFFFFFFFFFFFF))
-    # The product of two even draws is the exponential of a negative gamma draw of shape 2.
-    r = -np.log(np.multiply(*_even(first)))
-    c = -np.log(np.multiply(*_even(second)))
-    b = _even(mix(first ^ (second * _OTHER)))[0]
+def draw(terms: np.ndarray, log_weights: np.ndarray, sample: int) -> tuple[np.ndarray, np.ndarray]:
+    """(value, t) that each word draws for one sample; the word with the lowest value is chosen."""
+    drawn = mix(terms + np.uint64((sample + 1) * _STEP & 0xFFFFFFFFFFFFFFFF))
+    parts = _EXPONENTIAL[drawn.view(np.uint16).reshape(-1, 4)]
+    r, c = parts[:, 0] + parts[:, 1], parts[:, 2] + parts[:, 3]
+    b = ((drawn * _OTHER) >> np.uint64(40)).astype(np.float32) / np.float32(1 << 24)
     t = np.floor(log_weights / r + b)
-    value = np.maximum(np.log(c) - r * (t - b + 1), -_LEAST_LOG) + _LEAST_LOG
-    name = mix(terms + t.astype(np.int64).astype(np.uint64) * _OTHER) >> (np.uint64(64) - _NAME_BITS)
-    return ((value * _LOG_STEPS).astype(np.uint64) << _NAME_BITS) | name
+    return c * np.exp(r * (b - t - 1)), t
 
 
 def sample_texts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -68,13 +58,24 @@ def sample_texts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     starts = np.flatnonzero(np.concatenate(([True], (terms[1:] != terms[:-1]) | (text[1:] != text[:-1]))))
     weights = np.diff(np.append(starts, len(terms)))
     terms, text = terms[starts], text[starts]
-    _, once, pair = np.unique(mix(terms) + weights.astype(np.uint64) * _STEP, return_index=True, return_inverse=True)
-    own_terms, log_weights = terms[once], np.log(weights[once])
+    keys = mix(terms) + weights.astype(np.uint64) * np.uint64(_STEP)
+    _, once, pair = np.unique(keys, return_index=True, return_inverse=True)
+    own, log_weights = terms[once], np.log(weights[once]).astype(np.float32)
     filled, begins = np.unique(text, return_index=True)
     for start in range(0, SAMPLES, DRAWN_AT_ONCE):
-        drawn = np.stack([draw(own_terms, log_weights, k) for k in range(start, start + DRAWN_AT_ONCE)], 1)
-        lowest = np.minimum.reduceat(drawn[pair], begins)
-        found[filled, start : start + DRAWN_AT_ONCE] = lowest & np.uint64((1 << 31) - 1)
+        # Values above 0 are ordered like their bits; the low half tells which word drew one.
+        values = np.empty((DRAWN_AT_ONCE, len(own)), np.uint64)
+        for a in range(0, len(own), WORDS_AT_ONCE):
+            some = slice(a, a + WORDS_AT_ONCE)
+            for k in range(DRAWN_AT_ONCE):
+                values[k, some] = draw(own[some], log_weights[some], start + k)[0].view(np.uint32)
+        values <<= np.uint64(32)
+        values |= np.arange(len(own), dtype=np.uint64)
+        for k in range(DRAWN_AT_ONCE):
+            chosen = (np.minimum.reduceat(values[k].take(pair), begins) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+            word = own[chosen]
+            t = draw(word, log_weights[chosen], start + k)[1]
+            found[filled, start + k] = mix(word + t.astype(np.uint64) * _OTHER) >> np.uint64(33)
     return found
 
 
