@@ -21,7 +21,7 @@ from fantasy_spark.operators import documents as docs
 from fantasy_spark.operators import schedule as sched
 from fantasy_spark.plans.refresh import FACT_SCHEMA
 from fantasy_spark.plans.storage import shared_dir
-from fantasy_spark.plans.store import StagedTable
+from fantasy_spark.plans.store import StoredTable
 
 #: Matches that one bucket of a new store holds on average.
 MATCHES_PER_BUCKET = 2000
@@ -78,11 +78,10 @@ class MatchBuckets:
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int | None) -> None:
-        self.layout = StagedTable(spark, f"{root}/layout", LAYOUT)
+        self.layout = StoredTable(spark, f"{root}/layout", LAYOUT)
         self.wanted = buckets
 
     def count(self, batch: DataFrame) -> int:
-        self.layout.recover()
         stored = self.layout.read().first()
         if stored:
             return stored.buckets
@@ -103,6 +102,12 @@ def changed_buckets(batch: DataFrame) -> list[int]:
     return sorted(r.bucket for r in batch.select("bucket").distinct().collect())
 
 
+def is_newer(again: bool = False) -> Column:
+    """Whether a poll replaces the ``_stored`` one; with ``again``, also when it is the same poll."""
+    landed, stored = F.col("fetched_at"), F.col("_stored")
+    return stored.isNull() | (landed >= stored if again else landed > stored)
+
+
 class HeroFactStore:
     """Stats per player, map and hero in match buckets, merged poll by poll."""
 
@@ -110,34 +115,34 @@ class HeroFactStore:
         shared_dir(spark)
         self.spark = spark
         self.buckets = MatchBuckets(spark, root, buckets)
-        self.stats = StagedTable(spark, f"{root}/stats", STORED_STATS, "bucket", key="playerID")
-        self.maps = StagedTable(spark, f"{root}/maps", STORED_MAPS, "bucket", key="matchID")
+        self.stats = StoredTable(spark, f"{root}/stats", STORED_STATS, "bucket", key="playerID")
+        self.maps = StoredTable(spark, f"{root}/maps", STORED_MAPS, "bucket", key="matchID")
 
     def read(self, manifest: DataFrame, players: DataFrame) -> DataFrame:
         """Hero facts of the completed maps in ``manifest``, with their week.
 
         ``players`` is the player-team dimension of the facts.
         """
-        self.stats.recover()
         completed = self.stats.read().drop("bucket").join(manifest, ["matchID", "game"])
         return docs.score_facts(completed, players).select(*docs.FACT_COLUMNS)
 
     def week_versions(self, manifest: DataFrame) -> dict[str, str]:
         """For each league week, a key of its completed maps and their polls."""
-        self.maps.recover()
         maps = self.maps.read().join(manifest, ["matchID", "game"])
         rows = maps.groupBy("tag").agg(content_key("matchID", "game", "fetched_at").alias("version"))
         return {r.tag: r.version for r in rows.collect()}
 
-    def merge(self, map_docs: DataFrame) -> int:
-        """Merges a batch of map documents; returns how many buckets changed."""
-        self.stats.recover()
-        self.maps.recover()
+    def merge(self, map_docs: DataFrame, again: bool = False) -> int:
+        """Merges a batch of map documents; returns how many buckets changed.
+
+        With ``again``, polls that the store has already count as new.  Merging all
+        landed documents so restores buckets that a stopped overwrite left out.
+        """
         stored = self.maps.read().select("matchID", "game", F.col("fetched_at").alias("_stored"))
         newer = self.buckets.of(
             docs.current_docs(map_docs)
             .join(stored, ["matchID", "game"], "left")
-            .where(F.col("_stored").isNull() | (F.col("fetched_at") > F.col("_stored")))
+            .where(is_newer(again))
             .drop("_stored")
             .checkpoint()
         )
@@ -146,7 +151,7 @@ class HeroFactStore:
             return 0
         changed = newer.select("matchID", "game")
 
-        def others(table: StagedTable) -> DataFrame:
+        def others(table: StoredTable) -> DataFrame:
             return table.read().where(F.col("bucket").isin(parts)).join(changed, ["matchID", "game"], "left_anti")
 
         fresh = self.buckets.of(docs.hero_stat_pivot(docs.hero_stat_lines(newer)))
@@ -174,20 +179,18 @@ class MatchStatusStore:
     def __init__(self, spark: SparkSession, root: str, buckets: int | None = None) -> None:
         shared_dir(spark)
         self.buckets = MatchBuckets(spark, root, buckets)
-        self.table = StagedTable(spark, f"{root}/status", MATCH_STATUS, "bucket", key="matchID")
+        self.table = StoredTable(spark, f"{root}/status", MATCH_STATUS, "bucket", key="matchID")
 
     def read(self) -> DataFrame:
-        self.table.recover()
         return self.table.read().drop("bucket")
 
     def merge(self, match_details: DataFrame) -> bool:
         """Merges a batch of detail polls; returns whether anything changed."""
-        self.table.recover()
         stored = self.table.read()
         newer = self.buckets.of(
             status_of_polls(match_details)
             .join(stored.select("matchID", F.col("fetched_at").alias("_stored")), "matchID", "left")
-            .where(F.col("_stored").isNull() | (F.col("fetched_at") > F.col("_stored")))
+            .where(is_newer())
             .drop("_stored")
             .checkpoint()
         )
@@ -228,7 +231,7 @@ def weekly_partition_refresh(
     """Builds a week-partitioned fact store from the documents landed up to
     ``since``, then rewrites only the weeks touched by later documents from
     the whole input; returns the store's rows."""
-    store = StagedTable(spark, f"{root}/facts", FACT_SCHEMA, "tag", key="playerID")
+    store = StoredTable(spark, f"{root}/facts", FACT_SCHEMA, "tag", key="playerID")
     early_docs = map_docs.where(F.col("fetched_at") <= since)
     early = docs.score_facts(
         docs.hero_stat_pivot(docs.hero_stat_lines(docs.completed_docs(early_docs, manifest))),

@@ -1,39 +1,25 @@
-"""A stored Parquet table whose partitions are replaced safely.
+"""A stored Parquet table whose partitions are replaced.
 
-Plain Parquet has no merge, and Spark cannot overwrite a table it is reading
-in the same job.  Each replacement is therefore staged: the new content of the
-affected partitions is written to a staging folder first, the replacement is
-noted in a journal, the table's partitions are overwritten from the staging copy
-(dynamic partition overwrite, so other partitions are not touched), and the
-journal notes it as applied.  A replacement that stopped between the two notes
-is redone from its staging copy before anything else, so a lost driver or
-executor never leaves a partition half-replaced.
+Plain Parquet has no merge, and Spark cannot overwrite a table that the same job
+reads.  New content of the affected partitions is therefore checkpointed first, and
+Spark's dynamic partition overwrite then puts it in place; other partitions are not
+touched.
 
-Each run keeps one staging folder and one note and writes over them, so neither
-grows with the number of replacements.
+A job that stops before the overwrite leaves the table as it was.  One that stops while
+Spark swaps folders can leave a partition out, so tables hold only what can be derived
+again: their owners make them again from their sources.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-JOURNAL = T.StructType(
-    [
-        T.StructField("replacement", T.StringType()),
-        T.StructField("staging", T.StringType()),
-        T.StructField("applied", T.BooleanType()),
-    ]
-)
-
 
-class StagedTable:
-    """A Parquet table at ``root/table``, optionally partitioned, replaced
-    through staging folders under ``root/staging``.
+class StoredTable:
+    """A Parquet table at ``root/table``, optionally partitioned.
 
     ``partition_by`` names one or more partition columns.  A partitioned table
     takes ``key``, a column that is never null in real rows: replacing a
@@ -57,78 +43,42 @@ class StagedTable:
         self.partition_by = list(partition_by or [])
         self.key = key
         self.path = f"{self.root}/table"
-        self.run = uuid.uuid4().hex
-
-    def _read_or_none(self, path: str, schema: T.StructType) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException as e:
-            if "PATH_NOT_FOUND" in str(e):
-                return None
-            raise
 
     def read(self) -> DataFrame:
         """The table, or an empty frame of its schema before the first write."""
-        df = self._read_or_none(self.path, self.schema)
-        if df is None:
+        try:
+            df = self.spark.read.schema(self.schema).parquet(self.path)
+        except AnalysisException as e:
+            if "PATH_NOT_FOUND" not in str(e):
+                raise
             return self.spark.createDataFrame([], self.schema)
         if self.key:
             df = df.where(F.col(self.key).isNotNull())
         return df.select(*self.schema.fieldNames())
 
-    def _note(self, entry: str, replacement: str, staging: str, applied: bool) -> None:
-        row = self.spark.createDataFrame([(replacement, staging, applied)], JOURNAL)
-        row.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/journal/{entry}")
-
-    def _apply(self, staging: str) -> None:
-        staged = self.spark.read.schema(self.schema).parquet(staging)
-        writer = staged.write.mode("overwrite")
-        if self.partition_by:
-            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(
-                *self.partition_by
-            )
-        writer.parquet(self.path)
-
-    def recover(self) -> None:
-        """Redoes every staged replacement that was noted but not finished."""
-        journal = self._read_or_none(f"{self.root}/journal/*", JOURNAL)
-        if journal is None:
-            return
-        open_notes = journal.groupBy("replacement", "staging").agg(F.max("applied").alias("applied"))
-        for note in open_notes.where(~F.col("applied")).collect():
-            self._apply(note.staging)
-            # An entry of its own: the stopped run's note stays as it is.
-            self._note(f"redone-{note.replacement}", note.replacement, note.staging, True)
+    def _markers(self, partitions: list) -> DataFrame:
+        """One row without a key for each of ``partitions``."""
+        values = [p if isinstance(p, tuple) else (p,) for p in partitions]
+        named = self.spark.createDataFrame(values, T.StructType([self.schema[c] for c in self.partition_by]))
+        return named.select(
+            *[
+                F.col(f.name) if f.name in self.partition_by else F.lit(None).cast(f.dataType).alias(f.name)
+                for f in self.schema
+            ]
+        )
 
     def replace(self, df: DataFrame, partitions: list | None = None) -> None:
         """Replaces the listed partitions (values, or tuples of values for
         several partition columns), and any other partition present in ``df``,
         with ``df``'s rows; an unpartitioned table is replaced whole."""
-        self.recover()
-        replacement = uuid.uuid4().hex
-        staging = f"{self.root}/staging/{self.run}"
         rows = df.select(*self.schema.fieldNames())
-        if self.partition_by and partitions:
-            markers = self.spark.createDataFrame(
-                [p if isinstance(p, tuple) else (p,) for p in partitions],
-                T.StructType([self.schema[c] for c in self.partition_by]),
-            ).select(
-                *[
-                    F.col(c)
-                    if c in self.partition_by
-                    else F.lit(None).cast(self.schema[c].dataType).alias(c)
-                    for c in self.schema.fieldNames()
-                ]
-            )
-            rows = rows.unionByName(markers)
-        if self.partition_by:
-            # One writer per partition where the data is small, several where
-            # it is large: adaptive execution sizes the files.
-            rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.mode("overwrite")
-        if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(staging)
-        self._note(self.run, replacement, staging, False)
-        self._apply(staging)
-        self._note(self.run, replacement, staging, True)
+        if not self.partition_by:
+            rows.checkpoint().write.mode("overwrite").parquet(self.path)
+            return
+        if partitions:
+            rows = rows.unionByName(self._markers(partitions))
+        # One writer per partition where the data is small, several where it is
+        # large: adaptive execution sizes the files.
+        rows = rows.hint("rebalance", *self.partition_by).checkpoint()
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*self.partition_by).parquet(self.path)

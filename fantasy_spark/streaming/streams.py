@@ -22,7 +22,7 @@ from fantasy_spark.operators import quality
 from fantasy_spark.operators import schedule as sched
 from fantasy_spark.operators import scoring as score
 from fantasy_spark.plans.incremental import HeroFactStore, MatchStatusStore, content_key
-from fantasy_spark.plans.store import StagedTable
+from fantasy_spark.plans.store import StoredTable
 from fantasy_spark.sources.schemas import MAP_DOCS, MATCH_DETAILS
 from fantasy_spark.sources.tables import LeagueTables
 
@@ -116,9 +116,9 @@ class LiveLeague:
         self.spark = spark
         self.sources = sources
         self.facts = HeroFactStore(spark, f"{root}/facts")
-        self.best = StagedTable(spark, f"{root}/weekly_best", WEEKLY_BEST, "tag", key="name")
-        self.owners = StagedTable(spark, f"{root}/owner_points", OWNER_POINTS, "tag", key="fantasyTeam")
-        self.weeks = StagedTable(spark, f"{root}/weeks", WEEK_VERSIONS)
+        self.best = StoredTable(spark, f"{root}/weekly_best", WEEKLY_BEST, "tag", key="name")
+        self.owners = StoredTable(spark, f"{root}/owner_points", OWNER_POINTS, "tag", key="fantasyTeam")
+        self.weeks = StoredTable(spark, f"{root}/weeks", WEEK_VERSIONS)
         self.checkpoint = f"{root}/checkpoint"
 
     def _side_inputs(self) -> tuple[LeagueTables, DataFrame, DataFrame]:
@@ -138,8 +138,6 @@ class LiveLeague:
     def refresh(self) -> list[str]:
         """Makes weekly bests and owner points of changed weeks again; returns these weeks."""
         t, manifest, players = self._side_inputs()
-        for table in (self.best, self.owners, self.weeks):
-            table.recover()
         around = "/".join(str(df.agg(content_key(*df.columns)).first()[0]) for df in (players, t.rosters))
         present = {tag: f"{version}/{around}" for tag, version in self.facts.week_versions(manifest).items()}
         noted = {r.tag: r.version for r in self.weeks.read().collect()}

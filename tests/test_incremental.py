@@ -14,7 +14,7 @@ from fantasy_spark import jobs
 from fantasy_spark.operators import documents as docs
 from fantasy_spark.operators import schedule as sched
 from fantasy_spark.plans import incremental
-from fantasy_spark.plans.store import StagedTable
+from fantasy_spark.plans.store import StoredTable
 from fantasy_spark.sources.tables import LeagueTables
 from fantasy_spark.streaming import streams
 from tests.conftest import data_dir
@@ -107,7 +107,7 @@ def test_weekly_tables_survive_a_stop_after_each_write(spark, monkeypatch):
     expected = spark_rows(jobs.weekly_best_match(spark, folder)), spark_rows(jobs.owner_weekly_points(spark, folder))
     for name in ("weekly_best", "owner_points", "weeks"):
         root = scratch()
-        replace = StagedTable.replace
+        replace = StoredTable.replace
 
         def stopped(table, df, partitions=None, name=name, replace=replace):
             if table.root.endswith(name):
@@ -116,10 +116,10 @@ def test_weekly_tables_survive_a_stop_after_each_write(spark, monkeypatch):
 
         live = streams.LiveLeague(spark, folder, root)
         live.facts.merge(LeagueTables(spark, folder).map_docs)
-        monkeypatch.setattr(StagedTable, "replace", stopped)
+        monkeypatch.setattr(StoredTable, "replace", stopped)
         with pytest.raises(InterruptedError):
             live.refresh()
-        monkeypatch.setattr(StagedTable, "replace", replace)
+        monkeypatch.setattr(StoredTable, "replace", replace)
         assert_same_rows(spark_rows(streams.stream_weekly_best(spark, folder, landing, root)), expected[0])
         assert_same_rows(spark_rows(live.owners.read()), expected[1])
         assert live.refresh() == []
@@ -139,39 +139,40 @@ def test_status_store_keeps_the_latest_poll(spark):
     assert_same_rows(spark_rows(store.read().select("matchID", "games")), spark_rows(expected))
 
 
-def test_staged_replacement_is_redone_after_a_stop(spark, monkeypatch):
+def test_replacing_partitions_keeps_the_others(spark):
     schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("p", T.StringType())])
-    root = scratch()
-    table = StagedTable(spark, root, schema, "p", key="k")
+    table = StoredTable(spark, scratch(), schema, "p", key="k")
+    assert table.read().collect() == []
     table.replace(spark.createDataFrame([(1, "a"), (2, "b")], schema))
-    # Stage a replacement of partition "a" and stop before applying it.
-    def stopped(self, staging):
-        raise InterruptedError(staging)
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(StagedTable, "_apply", stopped)
-        table.replace(spark.createDataFrame([(3, "a")], schema))
-    reopened = StagedTable(spark, root, schema, "p", key="k")
-    reopened.recover()
-    assert sorted(tuple(r) for r in reopened.read().collect()) == [(2, "b"), (3, "a")]
-    # Redone once only: a later replacement is not undone by the old staging copy.
-    reopened.replace(spark.createDataFrame([(4, "a")], schema))
-    StagedTable(spark, root, schema, "p", key="k").recover()
-    assert sorted(tuple(r) for r in reopened.read().collect()) == [(2, "b"), (4, "a")]
-    reopened.replace(spark.createDataFrame([(3, "a")], schema))
+    # The new content may be read from the table itself.
+    table.replace(table.read().where("p = 'a'").withColumn("k", F.col("k") + 10))
+    assert sorted(tuple(r) for r in table.read().collect()) == [(2, "b"), (11, "a")]
     # Emptying a partition leaves a marker that reads as no rows.
-    reopened.replace(spark.createDataFrame([], schema), ["b"])
-    assert sorted(tuple(r) for r in reopened.read().collect()) == [(3, "a")]
+    table.replace(spark.createDataFrame([], schema), ["b"])
+    assert [tuple(r) for r in table.read().collect()] == [(11, "a")]
 
 
-def test_journal_and_staging_do_not_grow_with_replacements(spark):
+def test_table_without_partitions_is_replaced_whole(spark):
     schema = T.StructType([T.StructField("k", T.LongType())])
-    root = scratch()
-    table = StagedTable(spark, root, schema)
-    for k in range(6):
-        table.replace(spark.createDataFrame([(k,)], schema))
-    assert [r.k for r in table.read().collect()] == [5]
-    assert len(os.listdir(f"{root}/journal")) == len(os.listdir(f"{root}/staging")) == 1
+    table = StoredTable(spark, scratch(), schema)
+    for k in range(3):
+        table.replace(table.read().limit(0).unionByName(spark.createDataFrame([(k,)], schema)))
+    assert [r.k for r in table.read().collect()] == [2]
+
+
+def test_merging_the_sources_again_restores_lost_buckets(spark):
+    folder = data_dir("odd")
+    t = LeagueTables(spark, folder)
+    manifest, players = side_inputs(t)
+    store = incremental.HeroFactStore(spark, scratch(), buckets=4)
+    store.merge(t.map_docs)
+    expected = spark_rows(store.read(manifest, players))
+    # What a stop between Spark's removal and renaming of a folder would leave.
+    for table, bucket in ((store.stats, 0), (store.stats, 1), (store.maps, 1), (store.maps, 2)):
+        table.replace(spark.createDataFrame([], table.schema), [bucket])
+    assert len(spark_rows(store.read(manifest, players))) < len(expected)
+    store.merge(t.map_docs, again=True)
+    assert_same_rows(spark_rows(store.read(manifest, players)), expected)
 
 
 def test_weekly_partition_refresh_rewrites_only_touched_weeks(spark):
