@@ -25,7 +25,7 @@ def test_likeness_estimates_generalised_jaccard_similarity(spark):
         b = a[: draw.randint(0, 60)] + [f"w{int(draw.expovariate(0.1))}" for _ in range(draw.randint(1, 60))]
         pairs.append((" ".join(a), " ".join(b)))
     rows = [(2 * k + side, text) for k, pair in enumerate(pairs) for side, text in enumerate(pair)]
-    found = fp.fingerprints(frame(spark, rows), ["doc_id"], 4)
+    found = fp.fingerprints(frame(spark, rows).select("doc_id", "text"), {"text": "samples"})
     sides = [found.filter(F.col("doc_id") % 2 == s).select((F.col("doc_id") - s).alias("k"), F.col("samples").alias(f"s{s}")) for s in (0, 1)]
     near = {r["k"] // 2: r["near"] for r in sides[0].join(sides[1], "k").select("k", fp.likeness("s0", "s1").alias("near")).collect()}
     gaps = np.array([near[k] - exact(*pair) for k, pair in enumerate(pairs)])
@@ -33,21 +33,29 @@ def test_likeness_estimates_generalised_jaccard_similarity(spark):
 
 
 def test_odd_texts(spark):
-    rows = [(k, text) for k, (_, text) in enumerate(ODD)]
-    found = {r["doc_id"]: r["print"] for r in fp.fingerprints(frame(spark, rows), ["doc_id"], 2).select("doc_id", fp.as_text("samples").alias("print")).collect()}
-    assert len(found) == len(rows) and {len(p) for p in found.values()} == {8 * fp.SAMPLES}
-    assert found[0] == found[1] == found[6] and found[2] == found[3] and len(set(found.values())) == 7
-    assert fp.fingerprints(frame(spark, []), ["doc_id"], 2).count() == 0
+    rows = frame(spark, [(k, text) for k, (_, text) in enumerate(ODD)])
+    found = {r["doc_id"]: r["print"] for r in fp.fingerprints(rows, {"text": "samples"}).select("doc_id", fp.as_text("samples").alias("print")).collect()}
+    assert len(found) == len(ODD) and {len(p) for p in found.values()} == {8 * fp.SAMPLES}
+    assert found[0] == found[1] == found[6] and found[2] == found[3] == found[4] and len(set(found.values())) == 6
+    assert fp.fingerprints(frame(spark, []), {"text": "samples"}).count() == 0
 
 
-def test_empty_samples_keep_their_place(spark, monkeypatch):
-    text = " ".join(f"w{k}" for k in range(200))
-    full = fp.fingerprints(frame(spark, [(1, text)]), ["doc_id"], 2).first()["samples"]
-    monkeypatch.setattr(fp, "RANKS", 200)
-    part = fp.fingerprints(frame(spark, [(1, text)]), ["doc_id"], 2).first()["samples"]
-    assert len(part) == fp.SAMPLES and 0 in part and all(p in (0, f) for p, f in zip(part, full, strict=True))
+def test_a_heavier_word_is_sampled_in_proportion(monkeypatch):
+    monkeypatch.setattr(fp, "SAMPLES", 4096)
 
+    def prints(text: str) -> np.ndarray:
+        data = np.frombuffer(text.encode(), np.uint8)
+        return fp.sample_texts(data, np.array([0, len(data)]))[0]
 
-def test_no_python_runs_on_the_executors(spark):
-    plan = fp.fingerprints(frame(spark, ODD), ["doc_id"], 2)._jdf.queryExecution().toString()
-    assert "Python" not in plan and "Arrow" not in plan
+    both, heavy = prints("b " + "a " * 9), prints("a " * 9)
+    assert abs((both == heavy).mean() - 0.9) < 0.02
+    assert abs((prints("a " * 3) == heavy).mean() - 1 / 3) < 0.03
+
+
+def test_columns_of_a_row_keep_their_own_fingerprints(spark, monkeypatch):
+    monkeypatch.setattr(fp, "ROWS_TOGETHER", 2)
+    rows = frame(spark, [(k, text) for k, (_, text) in enumerate(ODD)]).select("doc_id", "text", F.reverse("text").alias("back"))
+    both = {r["doc_id"]: (r["a"], r["b"]) for r in fp.fingerprints(rows, {"text": "a", "back": "b"}).collect()}
+    for column, side in (("text", 0), ("back", 1)):
+        alone = fp.fingerprints(rows.select("doc_id", F.col(column).alias("text")), {"text": "a"})
+        assert {r["doc_id"]: r["a"] for r in alone.collect()} == {k: pair[side] for k, pair in both.items()}
