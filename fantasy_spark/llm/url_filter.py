@@ -5,10 +5,12 @@ labelled ones from which the rest is judged:
 
 1. Each path is cut into segments, and digits become wildcards.
 2. Per host, the segments form a tree that is generalised level by level.  Branches
-   with little support among their siblings are variable and become ``*``, or ``?``
-   if none of their pages is labelled, so labels of others do not decide them.  Labelled
-   branches whose shares of blocked pages differ by no more than chance are merged
-   into one, such as ``{es|fr}``.
+   with little support among their siblings are variable.  They are pooled with those
+   that are labelled alike: ``*`` if their labelled pages are allowed, ``!`` if blocked,
+   ``~`` if some are either, ``?`` if none is labelled.  Other labelled branches whose
+   shares of blocked pages differ by no more than chance are merged into one, such as
+   ``{es|fr}``.  A branch is followed until its pages are all allowed, all blocked or all
+   unlabelled, or its paths end; how deep that is depends on the pages alone.
 3. A template is rejected when its labelled pages are blocked almost without
    exception.  Their share counts one blocked and one allowed page on top, so a
    template with no or hardly any labelled pages stays allowed.
@@ -27,8 +29,6 @@ from pyspark.sql import functions as F
 from fantasy_spark.plans.storage import shared_dir
 
 ALLOW, BLOCK = "allow", "block"
-#: Levels of the tree; what follows deeper in a path is one more wildcard.
-DEPTH = 4
 #: Pages and share of its siblings' pages that a segment needs to stand for itself.
 LEAST_PAGES = 10
 LEAST_SHARE = 0.02
@@ -66,10 +66,8 @@ def matching_rule(rules: dict[str, str]) -> Column:
 
 
 def _segments() -> Column:
-    """The path's segments with digits as wildcards, cut or filled up to ``DEPTH`` plus the rest."""
-    parts = F.split(F.regexp_replace(F.expr("substr(path, 2)"), "[0-9]+", "*"), "/")
-    deeper = F.when(F.size(parts) > DEPTH, F.lit("*")).otherwise(F.lit(""))
-    return F.array(*(F.coalesce(F.get(parts, d), F.lit("")) for d in range(DEPTH)), deeper)
+    """The path's segments with digits as wildcards."""
+    return F.split(F.regexp_replace(F.expr("substr(path, 2)"), "[0-9]+", "*"), "/")
 
 
 def _merged_branches(branches: DataFrame) -> DataFrame:
@@ -94,6 +92,30 @@ def _merged_branches(branches: DataFrame) -> DataFrame:
     return grouped.select("host", "template", F.explode("names").alias("segment"), name.alias("merged"))
 
 
+def _mark_open(tree: DataFrame, level: int) -> DataFrame:
+    """``tree`` with ``open``: whether the pages of a row's template differ in their labels and have segments from ``level`` on."""
+    sums = [F.sum(c).alias(c) for c in ("pages", "labelled", "blocked")]
+    templates = tree.groupBy("host", "template").agg(*sums, F.max(F.size("segments")).alias("depth"))
+    alike = F.expr("labelled = 0 or blocked = pages or (labelled = pages and blocked = 0)")
+    templates = templates.select("host", "template", (~alike & (F.col("depth") > level)).alias("open"))
+    return tree.drop("open").join(templates, ["host", "template"]).withColumn("level", F.lit(level)).checkpoint()
+
+
+def _next_level(tree: DataFrame, level: int) -> DataFrame:
+    """``tree`` with the templates one segment longer."""
+    tree = tree.withColumn("segment", F.coalesce(F.get("segments", F.lit(level)), F.lit("")))
+    branches = tree.groupBy("host", "template", "segment").agg(*(F.sum(c).alias(c) for c in ("pages", "labelled", "blocked")))
+    family = branches.groupBy("host", "template").agg(F.sum("pages").alias("all_pages"))
+    rare = (F.col("pages") < LEAST_PAGES) | (F.col("pages") < LEAST_SHARE * F.col("all_pages"))
+    known = branches.join(family, ["host", "template"]).withColumn("rare", rare)
+    merged = _merged_branches(known.filter("not rare and labelled > 0 and segment <> ''"))
+    pool = F.expr("case when labelled = 0 then '?' when blocked = 0 then '*' when blocked = labelled then '!' else '~' end")
+    step = F.when(F.col("segment") == "", "").when(F.col("rare"), pool).otherwise(F.coalesce("merged", "segment"))
+    steps = known.join(merged, ["host", "template", "segment"], "left").select("host", "template", "segment", step.alias("step"))
+    longer = tree.join(steps, ["host", "template", "segment"]).withColumn("template", F.concat("template", F.lit("/"), "step"))
+    return longer.drop("segment", "step")
+
+
 def path_templates(pages: DataFrame) -> DataFrame:
     """(host, segments, template, labelled, blocked) for ``pages(host, path, verdict)``.
 
@@ -103,23 +125,13 @@ def path_templates(pages: DataFrame) -> DataFrame:
     shared_dir(pages.sparkSession)
     label = (F.count("verdict").alias("labelled"), F.count(F.when(F.col("verdict") == BLOCK, 1)).alias("blocked"))
     tree = pages.withColumn("segments", _segments()).groupBy("host", "segments").agg(F.count("*").alias("pages"), *label)
-    tree = tree.withColumn("template", F.lit("")).checkpoint()
-    sums = [F.sum(c).alias(c) for c in ("pages", "labelled", "blocked")]
-    for level in range(DEPTH + 1):
-        tree = tree.withColumn("segment", F.col("segments")[level])
-        branches = tree.groupBy("host", "template", "segment").agg(*sums)
-        family = branches.groupBy("host", "template").agg(F.sum("pages").alias("all_pages"))
-        rare = (F.col("pages") < LEAST_PAGES) | (F.col("pages") < LEAST_SHARE * F.col("all_pages"))
-        known = branches.join(family, ["host", "template"]).withColumn("rare", rare)
-        merged = _merged_branches(known.filter("not rare and labelled > 0 and segment <> ''"))
-        step = F.when(F.col("segment") == "", "").when(F.col("rare"), F.when(F.col("labelled") > 0, "*").otherwise("?")).otherwise(F.coalesce("merged", "segment"))
-        steps = known.join(merged, ["host", "template", "segment"], "left").select("host", "template", "segment", step.alias("step"))
-        tree = (
-            tree.join(steps, ["host", "template", "segment"])
-            .withColumn("template", F.concat("template", F.lit("/"), "step"))
-            .drop("segment", "step")
-            .checkpoint()
-        )
+    tree = _mark_open(tree.withColumn("template", F.lit("")), 0)
+    finished, level = tree.filter("not open"), 0
+    while not (tree := tree.filter("open")).isEmpty():
+        tree = _mark_open(_next_level(tree, level), level + 1)
+        finished, level = finished.unionByName(tree.filter("not open")), level + 1
+    rest = F.when(F.size("segments") > F.col("level"), "/*").otherwise("")
+    tree = finished.withColumn("template", F.concat("template", rest)).checkpoint()
     totals = tree.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
     return tree.select("host", "segments", "template").join(totals, ["host", "template"])
 

@@ -56,5 +56,21 @@ def test_sections_with_the_same_labels_merge(spark):
     assert templates == {"{es|fr}/*", "en/*"}
 
 
+def test_small_sections_follow_only_those_labelled_alike(spark):
+    """Each section has a few pages, one of them without a label."""
+    rows = [("h.x", f"/{name}/{k}", verdict if k else None) for name, verdict in zip("abcdefgh", ["block", "allow"] * 4, strict=True) for k in range(4)]
+    pages = frame(spark, rows, "host string, path string, verdict string")
+    found = {(r["template"].strip("/"), r["labelled"], r["blocked"]) for r in url_filter.path_templates(pages).collect()}
+    assert found == {("!/*", 12, 12), ("*/*", 12, 0)}
+
+
+def test_sections_differ_at_any_depth(spark):
+    deep = "/".join("abcdefgh")
+    rows = [("h.x", f"/{deep}/{part}/{k}", verdict if k % 2 else None) for part, verdict in (("x", "block"), ("y", "allow")) for k in range(40)]
+    pages = frame(spark, rows, "host string, path string, verdict string")
+    found = {(r["template"].strip("/"), r["labelled"], r["blocked"]) for r in url_filter.path_templates(pages).collect()}
+    assert found == {(f"{deep}/x/*", 20, 20), (f"{deep}/y/*", 20, 0)}
+
+
 def test_empty_tables(spark):
     assert judged(spark, []) == {}
