@@ -10,7 +10,7 @@ weight, divided by that of the higher one.
 
 What a word draws depends on the word and its weight alone, so texts are taken together
 and each pair of word and weight among them is drawn once.  The draws are made on Arrow
-batches: built-in functions draw again for every text, which takes over ten times as long.
+batches: built-in functions draw again for every text, which takes several times as long.
 """
 
 from __future__ import annotations
