@@ -24,6 +24,7 @@ from fantasy_spark.operators import reports as rep
 from fantasy_spark.operators import schedule as sched
 from fantasy_spark.operators import scoring as score
 from fantasy_spark.operators import similar_players as similar
+from fantasy_spark.operators import versions
 from fantasy_spark.plans import incremental, ratings, refresh
 from fantasy_spark.plans.storage import report_path, run_dir, shared_dir
 from fantasy_spark.sources import files
@@ -388,6 +389,13 @@ def landing_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return history.landing_sessions(t.map_docs, t.match_details)
 
 
+def map_doc_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores one row per change of each map's document and returns the stored table."""
+    path = f"{run_dir(spark, 'map_doc_history')}/map_docs"
+    versions.map_doc_history(_tables(spark, folder).map_docs).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # Stored tables and full refreshes.
 
 
@@ -529,6 +537,20 @@ def team_elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def team_elo_ratings_by_stage(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    schedule = sched.schedule_with_competitors(t.match_feed, t.match_details, t.match_stages)
+    return ratings.team_elo_ratings_by_stage(
+        spark, league.match_results(schedule), schedule, run_dir(spark, "team_elo_by_stage")
+    )
+
+
+def upcoming_match_odds(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    schedule = sched.schedule_with_competitors(t.match_feed, t.match_details, t.match_stages)
+    return ratings.upcoming_match_odds(schedule, team_elo_ratings(spark, folder))
+
+
 # Player profiles.
 
 

@@ -17,7 +17,7 @@ can reach.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fantasy_spark.operators.league import decided_results
@@ -57,6 +57,11 @@ def numbered_sides(results: DataFrame, schedule: DataFrame) -> DataFrame:
     )
 
 
+def expected_score(own: Column, other: Column) -> Column:
+    """The share of the result that a side rated ``own`` can expect against one rated ``other``."""
+    return F.lit(1.0) / (F.lit(1.0) + F.pow(F.lit(10.0), (other - own) / F.lit(400.0)))
+
+
 def play_round(ratings: DataFrame, sides: DataFrame, k: float) -> DataFrame:
     """The ratings after every match that is the next one of all its teams."""
     upcoming = ratings.withColumn("n", F.col("matches") + 1).join(sides, ["team_id", "n"], "left")
@@ -64,8 +69,7 @@ def play_round(ratings: DataFrame, sides: DataFrame, k: float) -> DataFrame:
     match = Window.partitionBy("id", F.when(F.col("id").isNull(), F.col("team_id")))
     first = F.max(F.when(F.col("first"), F.col("rating"))).over(match)
     second = F.max(F.when(~F.col("first"), F.col("rating"))).over(match)
-    expected = F.lit(1.0) / (F.lit(1.0) + F.pow(F.lit(10.0), (second - first) / F.lit(400.0)))
-    gain = F.lit(k) * (F.col("score") - expected)
+    gain = F.lit(k) * (F.col("score") - expected_score(first, second))
     ready = F.count("id").over(match) == F.col("sides")
     # A team that meets itself gains what it loses.
     change = F.when(F.col("sides") == 1, 0.0).when(F.col("first"), gain).otherwise(-gain)
@@ -105,3 +109,37 @@ def team_elo_ratings(
         for _ in range(ROUNDS_PER_WRITE):
             ratings = play_round(ratings, reachable, k)
         written += 1
+
+
+def team_elo_ratings_by_stage(
+    spark: SparkSession, results: DataFrame, schedule: DataFrame, root: str, start: float = START_RATING, k: float = K_FACTOR
+) -> DataFrame:
+    """``stage, team_id, rating, matches``: ratings that start afresh in every stage of the calendar.
+
+    A team counts as another one in each stage, so all stages are played at once, in as
+    many rounds as the longest of them needs.  A team cannot meet itself here.
+    """
+
+    def in_stage(team: str) -> Column:
+        return F.when(F.col(team).isNotNull(), F.struct("stage", F.col(team).alias("team_id"))).alias(team)
+
+    own = results.where(F.col("team1_id") != F.col("team2_id")).join(schedule.select("id", "stage"), "id")
+    staged = own.select("id", in_stage("team1_id"), in_stage("team2_id"), "score1", "score2")
+    return team_elo_ratings(spark, staged, schedule, root, start, k).select("team_id.*", "rating", "matches")
+
+
+def upcoming_match_odds(schedule: DataFrame, ratings: DataFrame, start: float = START_RATING) -> DataFrame:
+    """Each match without a completed map, with both teams' ratings and the share the first can expect.
+
+    ``schedule`` names the first two competitors; a match that lacks one of them, or names
+    one twice, is still to be decided and absent.  A team without a rating has ``start``.
+    """
+    teams = F.col("c1.id").alias("team1_id"), F.col("c2.id").alias("team2_id")
+    matches = schedule.where(F.col("games") == 0).select("id", "tag", "date", *teams).where(F.col("team1_id") != F.col("team2_id"))
+    for side in ("1", "2"):
+        rated = ratings.select(F.col("team_id").alias(f"team{side}_id"), F.col("rating").alias(f"rating{side}"))
+        matches = matches.join(rated, f"team{side}_id", "left")
+    own, other = (F.coalesce(f"rating{side}", F.lit(start)) for side in ("1", "2"))
+    return matches.select(
+        "id", "tag", "date", "team1_id", "team2_id", own.alias("rating1"), other.alias("rating2"), expected_score(own, other).alias("expected1")
+    )

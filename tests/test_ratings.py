@@ -64,3 +64,41 @@ def test_a_chain_longer_than_one_plan_and_a_team_that_meets_itself(spark, tmp_pa
 def test_no_results_give_no_ratings(spark, tmp_path):
     rows = spark.createDataFrame([], "id long, startDate long, team1_id long, team2_id long, score1 int, score2 int")
     assert ratings.team_elo_ratings(spark, rows.drop("startDate"), rows, str(tmp_path / "elo")).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_each_stage_equals_a_fold_over_its_own_matches(spark, folder):
+    path = data_dir(folder)
+    t = LeagueTables(spark, path)
+    schedule = sched.schedule_with_competitors(t.match_feed, t.match_details, t.match_stages)
+    decided = league.decided_results(league.match_results(schedule)).join(schedule.select("id", "startDate", "stage"), "id")
+    stages = {}
+    for r in decided.where("team1_id != team2_id").collect():
+        stages.setdefault(r.stage, []).append((r.id, r.startDate, r.team1_id, r.team2_id, r.score1, r.score2))
+    expected = {(s, team): won for s, matches in stages.items() for team, won in sequential_elo(matches).items()}
+    got = {(r.stage, r.team_id): (pytest.approx(r.rating, rel=1e-12), r.matches) for r in jobs.team_elo_ratings_by_stage(spark, path).collect()}
+    assert expected and got == expected
+
+
+def test_odds_of_matches_still_to_be_played(spark):
+    # Made-up schedule: one playable match each way round, an unrated team, and matches that do not count.
+    side = "struct<id: long>"
+    schedule = spark.createDataFrame(
+        [
+            (1, "S1W1", None, 0, (7,), (8,)),
+            (2, "S1W2", None, 0, (8,), (7,)),
+            (3, "S1W2", None, 0, (7,), (9,)),
+            (4, "S1W2", None, 3, (7,), (8,)),
+            (5, "S1W2", None, 0, (7,), (7,)),
+            (6, "S1W2", None, 0, (7,), None),
+            (7, "S1W2", None, 0, (None,), (8,)),
+        ],
+        f"id long, tag string, date timestamp, games int, c1 {side}, c2 {side}",
+    )
+    rated = spark.createDataFrame([(7, 1700.0, 3), (8, 1300.0, 3)], "team_id long, rating double, matches long")
+    got = {r.id: (r.rating1, r.rating2, r.expected1) for r in ratings.upcoming_match_odds(schedule, rated).collect()}
+    assert got == {
+        1: (1700.0, 1300.0, pytest.approx(10 / 11)),
+        2: (1300.0, 1700.0, pytest.approx(1 / 11)),
+        3: (1700.0, 1500.0, pytest.approx(1 / (1 + 10**-0.5))),
+    }
