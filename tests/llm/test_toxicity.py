@@ -51,6 +51,24 @@ def test_earlier_chances_come_from_models_that_did_not_see_the_row():
     assert weights[1][-2] < 1
 
 
+def test_a_model_without_a_fold_does_not_use_words_found_by_it(spark):
+    # Made-up rows: 'blorp' marks insults everywhere, 'zonk' only those of fold 3.
+    rows = [(k % 5, f"w{k} " + ("blorp " + "zonk" * (k % 5 == 3) if k % 2 else "calm"), k % 2) for k in range(200)]
+    sample = spark.createDataFrame(rows, "fold long, text string, insult long")
+    chosen = toxicity.telling_words(sample, ("insult",))
+    assert {fold: len(words) for fold, words in chosen.items()} == {None: 3, 0: 3, 1: 3, 2: 3, 3: 2, 4: 3}
+    assert len(set.intersection(*chosen.values())) == 2
+
+
+def test_common_words_do_not_outvote_telling_ones():
+    draw = np.random.default_rng(1)
+    labels = (np.arange(400) % 4 == 0).astype(float)
+    common = draw.random((400, 60)) < 0.8
+    telling = (labels == 1) & (draw.random(400) < 0.9)
+    weights = toxicity.fit_words(np.column_stack([telling, common]).astype(float), np.zeros((400, 0)), labels)
+    assert weights[0] > 3 * np.abs(weights[1:-1]).max()
+
+
 def test_toxic_rows_go_and_odd_rows_stay(spark, chain):
     docs = frame(spark, [*ODD, (20, "w1 blorp zonk w2")], "doc_id long, text string, insult long, terms string")
     left = toxicity.drop_toxic(docs, chain)
