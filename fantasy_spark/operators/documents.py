@@ -52,22 +52,57 @@ def latest_map_docs(map_docs: DataFrame) -> DataFrame:
     ).select("esports_match_id", "game_number", "d.fetched_at", "d.teams", "polls")
 
 
-def current_docs(map_docs: DataFrame) -> DataFrame:
-    """Latest poll per map as ``matchID, game, fetched_at, teams``."""
-    return map_docs.groupBy(
+def only_stats(map_docs: DataFrame, stats: Sequence[str]) -> DataFrame:
+    """The documents with only those stat entries that the wide form of ``stats`` needs.
+
+    A hero with other stats alone keeps one entry, since it still counts as played: one
+    with a name if there is any.  Documents are much smaller so, and are best cut down
+    before they are sorted or sent.
+    """
+
+    def has_value(entry: Column) -> Column:
+        return entry["value"].isNotNull()
+
+    def is_named(entry: Column) -> Column:
+        return has_value(entry) & entry["name"].isNotNull()
+
+    def is_listed(entry: Column) -> Column:
+        return is_named(entry) & entry["name"].isin(*stats)
+
+    def needed(entries: Column) -> Column:
+        other = F.slice(F.concat(F.filter(entries, is_named), F.filter(entries, has_value)), 1, 1)
+        return F.when(F.exists(entries, is_listed), F.filter(entries, is_listed)).otherwise(other)
+
+    def hero(h: Column) -> Column:
+        return F.struct(h["name"].alias("name"), needed(h["stats"]).alias("stats"))
+
+    def player(p: Column) -> Column:
+        return F.struct(p["esports_player_id"].alias("esports_player_id"), F.transform(p["heroes"], hero).alias("heroes"))
+
+    def team(t: Column) -> Column:
+        return F.struct(t["esports_team_id"].alias("esports_team_id"), F.transform(t["players"], player).alias("players"))
+
+    return map_docs.withColumn("teams", F.transform("teams", team))
+
+
+def current_docs(map_docs: DataFrame, stats: Sequence[str] | None = None) -> DataFrame:
+    """Latest poll per map as ``matchID, game, fetched_at, teams``; see ``only_stats`` for ``stats``."""
+    polls = only_stats(map_docs, stats) if stats else map_docs
+    return polls.groupBy(
         F.col("esports_match_id").alias("matchID"), F.col("game_number").alias("game")
     ).agg(F.max_by(F.struct("fetched_at", "teams"), "fetched_at").alias("d")).select(
         "matchID", "game", "d.fetched_at", "d.teams"
     )
 
 
-def completed_docs(map_docs: DataFrame, manifest: DataFrame) -> DataFrame:
+def completed_docs(map_docs: DataFrame, manifest: DataFrame, stats: Sequence[str] | None = None) -> DataFrame:
     """The current document of each completed map, with the map's ``tag``.
 
     Maps without a document add nothing; documents of maps outside the
-    manifest (a sixth map, a match not concluded) are left out.
+    manifest (a sixth map, a match not concluded) are left out.  With ``stats``, heroes
+    keep only the entries that the wide form of these stats needs.
     """
-    return current_docs(map_docs).join(manifest, ["matchID", "game"])
+    return current_docs(map_docs, stats).join(manifest, ["matchID", "game"])
 
 
 def hero_stat_lines(docs: DataFrame, carry: Sequence[str] = ("tag",)) -> DataFrame:
@@ -152,7 +187,7 @@ def hero_facts_from(
     map_docs: DataFrame, manifest: DataFrame, player_feed: DataFrame, team_feed: DataFrame
 ) -> DataFrame:
     """Hero facts from documents and an explicit manifest of completed maps."""
-    wide = hero_stat_pivot(hero_stat_lines(completed_docs(map_docs, manifest)))
+    wide = hero_stat_pivot(hero_stat_lines(completed_docs(map_docs, manifest, SCORED_STATS)))
     return score_facts(wide, fact_players(player_feed, team_feed))
 
 
