@@ -234,7 +234,7 @@ def weekly_partition_refresh(
     store = StoredTable(spark, f"{root}/facts", FACT_SCHEMA, "tag", key="playerID")
     early_docs = map_docs.where(F.col("fetched_at") <= since)
     early = docs.score_facts(
-        docs.hero_stat_pivot(docs.hero_stat_lines(docs.completed_docs(early_docs, manifest))),
+        docs.hero_stat_pivot(docs.hero_stat_lines(docs.completed_docs(early_docs, manifest, docs.SCORED_STATS))),
         players,
     ).checkpoint()
     store.replace(early, week_tags(early))
@@ -243,7 +243,7 @@ def weekly_partition_refresh(
         full = docs.score_facts(
             docs.hero_stat_pivot(
                 docs.hero_stat_lines(
-                    docs.completed_docs(map_docs, manifest.where(F.col("tag").isin(touched)))
+                    docs.completed_docs(map_docs, manifest.where(F.col("tag").isin(touched)), docs.SCORED_STATS)
                 )
             ),
             players,
