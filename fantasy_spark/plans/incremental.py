@@ -108,6 +108,13 @@ def is_newer(again: bool = False) -> Column:
     return stored.isNull() | (landed >= stored if again else landed > stored)
 
 
+def latest_landings(map_docs: DataFrame) -> DataFrame:
+    """``matchID, game, fetched_at`` of each map's latest poll."""
+    return map_docs.groupBy(
+        F.col("esports_match_id").alias("matchID"), F.col("game_number").alias("game")
+    ).agg(F.max("fetched_at").alias("fetched_at"))
+
+
 class HeroFactStore:
     """Stats per player, map and hero in match buckets, merged poll by poll."""
 
@@ -132,15 +139,19 @@ class HeroFactStore:
         rows = maps.groupBy("tag").agg(content_key("matchID", "game", "fetched_at").alias("version"))
         return {r.tag: r.version for r in rows.collect()}
 
-    def merge(self, map_docs: DataFrame, again: bool = False) -> int:
+    def merge(self, map_docs: DataFrame, again: bool = False, read_once: bool = False) -> int:
         """Merges a batch of map documents; returns how many buckets changed.
 
         With ``again``, polls that the store has already count as new.  Merging all
         landed documents so restores buckets that a stopped overwrite left out.
+        A replay is known by its keys and times, before any stats are read.  ``read_once``
+        leaves that look out, for micro-batches that keep state.
         """
         stored = self.maps.read().select("matchID", "game", F.col("fetched_at").alias("_stored"))
+        if not read_once and latest_landings(map_docs).join(stored, ["matchID", "game"], "left").where(is_newer(again)).isEmpty():
+            return 0
         newer = self.buckets.of(
-            docs.current_docs(map_docs)
+            docs.current_docs(map_docs, docs.SCORED_STATS)
             .join(stored, ["matchID", "game"], "left")
             .where(is_newer(again))
             .drop("_stored")
@@ -204,11 +215,8 @@ class MatchStatusStore:
 def touched_weeks(map_docs: DataFrame, manifest: DataFrame, since: Column) -> DataFrame:
     """League weeks with a completed map whose latest poll landed after
     ``since``, with the number of such maps."""
-    latest = map_docs.groupBy(
-        F.col("esports_match_id").alias("matchID"), F.col("game_number").alias("game")
-    ).agg(F.max("fetched_at").alias("fetched_at"))
     return (
-        latest.join(manifest, ["matchID", "game"])
+        latest_landings(map_docs).join(manifest, ["matchID", "game"])
         .where(F.col("fetched_at") > since)
         .groupBy("tag")
         .agg(F.count(F.lit(1)).alias("maps"))
