@@ -4,6 +4,8 @@ A map is the pair ``(matchID, game)``.  Distinct counts are staged: facts are
 reduced to distinct maps per key, then counted per match, then per key.  Each
 step shrinks the rows and combines map-side, so hot team keys stay cheap, and
 no ``Expand`` doubles the input as two distinct aggregates in one step would.
+Play shares bring the rows of a team's match together once, for both counts and
+for the join of the two.
 """
 
 from __future__ import annotations
@@ -70,6 +72,7 @@ def match_play_share(facts: DataFrame) -> DataFrame:
     known = known_team_facts(facts)
     played = (
         known.select("name", "teamName", "tag", "matchID", "game")
+        .repartition("teamName", "matchID")
         .distinct()
         .groupBy("name", "teamName", "tag", "matchID")
         .agg(F.count(F.lit(1)).alias("playedMaps"))
