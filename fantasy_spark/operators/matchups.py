@@ -25,7 +25,7 @@ def membership_spans(map_docs: DataFrame, schedule: DataFrame) -> DataFrame:
     inside a run, a match's place among all of the player's matches and its place among
     those for the team grow alike.
     """
-    lines = docs.hero_stat_lines(docs.completed_docs(map_docs, map_manifest(played_matches(schedule))))
+    lines = docs.hero_stat_lines(docs.completed_docs(map_docs, map_manifest(played_matches(schedule)), docs.SCORED_STATS))
     wide = docs.hero_stat_pivot(lines.where(F.col("teamID").isNotNull()), carry=["teamID"])
     scored = wide.select("playerID", "teamID", "matchID", docs.wide_points().alias("points"))
     played = scored.groupBy("playerID", "teamID", "matchID").agg(exact_sum("points").alias("points"))
