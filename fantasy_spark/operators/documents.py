@@ -1,10 +1,11 @@
 """Map stat documents: current poll per map, stat lines, the wide pivot and
 the central scored hero fact table.
 
-Plan shape at scale: the documents are reduced to one row per map by a
-``max_by`` aggregate that combines map-side (a constantly re-polled map costs
-one row per map task), hash-partitioned by ``(matchID, game)``.  The join to
-the manifest of completed maps, the four generators and the pivot aggregate
+Plan shape at scale: the documents are hash-partitioned by ``(matchID, game)`` and
+only then reduced to one row per map by a ``max_by`` aggregate.  Nested rows are
+aggregated by sorting, and a compressed file holds many times its size in rows, so
+sorting them where they are read would take memory in proportion to the file.  The join
+to the manifest of completed maps, the four generators and the pivot aggregate
 all keep that partitioning, so documents cross the network once.
 """
 
@@ -43,10 +44,15 @@ FACT_COLUMNS = [
 ]
 
 
+def by_map(map_docs: DataFrame) -> DataFrame:
+    """The documents with all polls of a map in one partition."""
+    return map_docs.repartition("esports_match_id", "game_number")
+
+
 def latest_map_docs(map_docs: DataFrame) -> DataFrame:
     """Current document of every landed map, whatever the schedule says, with
     the number of polls (exact repeats included)."""
-    return map_docs.groupBy("esports_match_id", "game_number").agg(
+    return by_map(map_docs).groupBy("esports_match_id", "game_number").agg(
         F.max_by(F.struct("fetched_at", "teams"), "fetched_at").alias("d"),
         F.count(F.lit(1)).alias("polls"),
     ).select("esports_match_id", "game_number", "d.fetched_at", "d.teams", "polls")
@@ -88,7 +94,7 @@ def only_stats(map_docs: DataFrame, stats: Sequence[str]) -> DataFrame:
 def current_docs(map_docs: DataFrame, stats: Sequence[str] | None = None) -> DataFrame:
     """Latest poll per map as ``matchID, game, fetched_at, teams``; see ``only_stats`` for ``stats``."""
     polls = only_stats(map_docs, stats) if stats else map_docs
-    return polls.groupBy(
+    return by_map(polls).groupBy(
         F.col("esports_match_id").alias("matchID"), F.col("game_number").alias("game")
     ).agg(F.max_by(F.struct("fetched_at", "teams"), "fetched_at").alias("d")).select(
         "matchID", "game", "d.fetched_at", "d.teams"
