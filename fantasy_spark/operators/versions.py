@@ -44,14 +44,15 @@ def map_doc_history(map_docs: DataFrame) -> DataFrame:
 
     Polls are compared by digest.  They are first reduced within each day, so a map that is
     polled all season is spread over many tasks, and only its changes meet in one.
-    The documents themselves cross the network once per content, not once per poll.
+    The documents themselves are spread by content before one of each is kept: sorting them
+    where they are read would take memory in proportion to the file.
     """
     docs = map_docs.select(*MAP, "fetched_at", "teams", content_digest("teams").alias("content"))
     polls = docs.groupBy(*MAP, F.col("fetched_at").alias("valid_from"), "content").agg(F.count(F.lit(1)).alias("polls"))
     daily = _runs(polls.withColumn("day", utc_day("valid_from")), [*MAP, "day"])
     until = F.lead("valid_from").over(Window.partitionBy(*MAP).orderBy("valid_from", "content"))
     versions = _runs(daily.drop("day"), MAP).withColumn("valid_to", until)
-    contents = docs.groupBy(*MAP, "content").agg(F.first("teams").alias("teams"))
+    contents = docs.repartition(*MAP, "content").groupBy(*MAP, "content").agg(F.first("teams").alias("teams"))
     return versions.join(contents, [*MAP, "content"]).select(*MAP, "valid_from", "valid_to", "polls", "teams")
 
 

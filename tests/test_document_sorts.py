@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from fantasy_spark.operators import documents as docs
+from fantasy_spark.operators import versions
 from fantasy_spark.sources.schemas import MAP_DOCS
 
 
@@ -17,3 +18,13 @@ def reading_stage(df: DataFrame) -> str:
 def test_latest_documents_are_sorted_after_the_shuffle(spark):
     latest = docs.latest_map_docs(spark.createDataFrame([], MAP_DOCS))
     assert "Exchange hashpartitioning" in reading_stage(latest) and "Sort" not in reading_stage(latest)
+
+
+def test_the_documents_of_versions_are_sorted_after_the_shuffle(spark):
+    history = versions.map_doc_history(spark.createDataFrame([], MAP_DOCS))
+    assert "Exchange hashpartitioning" in reading_stage(history) and "Sort" not in reading_stage(history)
+
+
+def test_current_documents_are_sorted_after_the_shuffle(spark):
+    current = docs.current_docs(spark.createDataFrame([], MAP_DOCS), docs.SCORED_STATS)
+    assert "Exchange hashpartitioning" in reading_stage(current) and "Sort" not in reading_stage(current)
