@@ -45,8 +45,13 @@ FACT_COLUMNS = [
 
 
 def by_map(map_docs: DataFrame) -> DataFrame:
-    """The documents with all polls of a map in one partition."""
-    return map_docs.repartition("esports_match_id", "game_number")
+    """The documents with all polls of a map in one partition.
+
+    The number of partitions is named, so that adaptive execution does not merge them.  It
+    goes by compressed size, and documents take about ten times that when they are sorted.
+    """
+    partitions = int(map_docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return map_docs.repartition(partitions, "esports_match_id", "game_number")
 
 
 def latest_map_docs(map_docs: DataFrame) -> DataFrame:

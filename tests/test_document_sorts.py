@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 
 from fantasy_spark.operators import documents as docs
@@ -28,3 +30,9 @@ def test_the_documents_of_versions_are_sorted_after_the_shuffle(spark):
 def test_current_documents_are_sorted_after_the_shuffle(spark):
     current = docs.current_docs(spark.createDataFrame([], MAP_DOCS), docs.SCORED_STATS)
     assert "Exchange hashpartitioning" in reading_stage(current) and "Sort" not in reading_stage(current)
+
+
+def test_partitions_of_documents_are_not_merged(spark):
+    # Made-up polls of a few maps without stats; they would fit one partition.
+    polls = spark.createDataFrame([(match, 1, dt.datetime(2031, 2, 14), []) for match in range(20)], MAP_DOCS)
+    assert docs.latest_map_docs(polls).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
