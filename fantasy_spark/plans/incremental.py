@@ -13,6 +13,8 @@ poll in the same way.  Both rewrite only the match buckets that a batch changes.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -125,13 +127,14 @@ class HeroFactStore:
         self.stats = StoredTable(spark, f"{root}/stats", STORED_STATS, "bucket", key="playerID")
         self.maps = StoredTable(spark, f"{root}/maps", STORED_MAPS, "bucket", key="matchID")
 
-    def read(self, manifest: DataFrame, players: DataFrame) -> DataFrame:
+    def read(self, manifest: DataFrame, players: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         """Hero facts of the completed maps in ``manifest``, with their week.
 
-        ``players`` is the player-team dimension of the facts.
+        ``players`` is the player-team dimension of the facts.  Columns of ``manifest`` named
+        in ``carry`` follow those of the facts.
         """
         completed = self.stats.read().drop("bucket").join(manifest, ["matchID", "game"])
-        return docs.score_facts(completed, players).select(*docs.FACT_COLUMNS)
+        return docs.score_facts(completed, players, carry).select(*docs.FACT_COLUMNS, *carry)
 
     def week_versions(self, manifest: DataFrame) -> dict[str, str]:
         """For each league week, a key of its completed maps and their polls."""
@@ -144,28 +147,25 @@ class HeroFactStore:
 
         With ``again``, polls that the store has already count as new.  Merging all
         landed documents so restores buckets that a stopped overwrite left out.
-        A replay is known by its keys and times, before any stats are read.  ``read_once``
-        leaves that look out, for micro-batches that keep state.
+        New polls are known by their keys and times, before any stats are read.  The batch is
+        therefore read twice; ``read_once`` stores it first, for micro-batches that keep state.
         """
+        if read_once:
+            map_docs = docs.only_stats(map_docs, docs.SCORED_STATS).checkpoint()
         stored = self.maps.read().select("matchID", "game", F.col("fetched_at").alias("_stored"))
-        if not read_once and latest_landings(map_docs).join(stored, ["matchID", "game"], "left").where(is_newer(again)).isEmpty():
+        landed = latest_landings(map_docs).join(stored, ["matchID", "game"], "left").where(is_newer(again)).drop("_stored").checkpoint()
+        if landed.isEmpty():
             return 0
-        newer = self.buckets.of(
-            docs.current_docs(map_docs, docs.SCORED_STATS)
-            .join(stored, ["matchID", "game"], "left")
-            .where(is_newer(again))
-            .drop("_stored")
-            .checkpoint()
-        )
+        newer = self.buckets.of(landed)
         parts = changed_buckets(newer)
-        if not parts:
-            return 0
         changed = newer.select("matchID", "game")
 
         def others(table: StoredTable) -> DataFrame:
             return table.read().where(F.col("bucket").isin(parts)).join(changed, ["matchID", "game"], "left_anti")
 
-        fresh = self.buckets.of(docs.hero_stat_pivot(docs.hero_stat_lines(newer)))
+        # The documents keep their partitions from the choice of polls to the stats, so they are sent once.
+        lines = docs.hero_stat_lines(docs.completed_docs(map_docs, newer.drop("fetched_at"), docs.SCORED_STATS), ["bucket"])
+        fresh = docs.hero_stat_pivot(lines, carry=["bucket"])
         self.stats.replace(others(self.stats).unionByName(fresh), parts)
         # Last, so that a merge that stopped before this is done again by a replay.
         self.maps.replace(others(self.maps).unionByName(newer.select(*STORED_MAPS.fieldNames())), parts)

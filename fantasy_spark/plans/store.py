@@ -3,7 +3,7 @@
 Plain Parquet has no merge, and Spark cannot overwrite a table that the same job
 reads.  New content of the affected partitions is therefore checkpointed first, and
 Spark's dynamic partition overwrite then puts it in place; other partitions are not
-touched.
+touched.  The first content of a table cannot come from the table and is written at once.
 
 A job that stops before the overwrite leaves the table as it was.  One that stops while
 Spark swaps folders can leave a partition out, so tables hold only what can be derived
@@ -44,13 +44,23 @@ class StoredTable:
         self.key = key
         self.path = f"{self.root}/table"
 
-    def read(self) -> DataFrame:
-        """The table, or an empty frame of its schema before the first write."""
+    def _written(self) -> DataFrame | None:
+        """All rows of the table, or ``None`` before the first write."""
         try:
-            df = self.spark.read.schema(self.schema).parquet(self.path)
+            return self.spark.read.schema(self.schema).parquet(self.path)
         except AnalysisException as e:
             if "PATH_NOT_FOUND" not in str(e):
                 raise
+            return None
+
+    def _staged(self, rows: DataFrame) -> DataFrame:
+        """``rows`` in a form that can overwrite the table even if they were read from it."""
+        return rows if self._written() is None else rows.checkpoint()
+
+    def read(self) -> DataFrame:
+        """The table, or an empty frame of its schema before the first write."""
+        df = self._written()
+        if df is None:
             return self.spark.createDataFrame([], self.schema)
         if self.key:
             df = df.where(F.col(self.key).isNotNull())
@@ -73,12 +83,12 @@ class StoredTable:
         with ``df``'s rows; an unpartitioned table is replaced whole."""
         rows = df.select(*self.schema.fieldNames())
         if not self.partition_by:
-            rows.checkpoint().write.mode("overwrite").parquet(self.path)
+            self._staged(rows).write.mode("overwrite").parquet(self.path)
             return
         if partitions:
             rows = rows.unionByName(self._markers(partitions))
         # One writer per partition where the data is small, several where it is
         # large: adaptive execution sizes the files.
-        rows = rows.hint("rebalance", *self.partition_by).checkpoint()
+        rows = self._staged(rows.hint("rebalance", *self.partition_by))
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.partition_by).parquet(self.path)
